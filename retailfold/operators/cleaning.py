@@ -38,15 +38,13 @@ def fill_from(df: DataFrame, column: str, fallback: Column) -> DataFrame:
 def fill_mean(df: DataFrame, column: str) -> DataFrame:
     """Replace nulls in ``column`` by the mean of its known values; the column becomes a double.
 
-    The mean is a one-row aggregate joined back by broadcast, so the table is
-    scanned twice but never shuffled.
+    The mean is an uncorrelated scalar subquery: Spark computes the one value
+    first and uses it as a constant, so the table is scanned twice but never
+    shuffled.
     """
-    mean = df.agg(F.avg(F.col(column).cast("double")).alias("_mean"))
-    filled = F.coalesce(F.col(column).cast("double"), F.col("_mean"))
-    return (
-        df.join(F.broadcast(mean), how="left")
-        .select(*[filled.alias(c) if c == column else F.col(c) for c in df.columns])
-    )
+    mean = df.agg(F.avg(F.col(column).cast("double"))).scalar()
+    filled = F.coalesce(F.col(column).cast("double"), mean)
+    return df.select(*[filled.alias(c) if c == column else F.col(c) for c in df.columns])
 
 
 def recode_source(df: DataFrame, column: str = "source", out: str = "source_clean") -> DataFrame:

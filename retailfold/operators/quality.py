@@ -69,10 +69,9 @@ def quality_report(
     """Several rates from one scan, plus an optional uniqueness flag for ``unique_key``.
 
     The rates are computed in a single aggregate. The uniqueness flag needs the
-    id shuffle; its one-row result is joined by broadcast.
+    id shuffle; it is a scalar subquery evaluated once and used as a constant.
     """
-    report = df.agg(F.count(F.lit(1)).alias("rows"), *[_share(p).alias(name) for name, p in rates.items()])
-    if unique_key is None:
-        return report
-    flag = is_unique(df, [unique_key]).withColumnRenamed("is_unique", f"{unique_key}_unique")
-    return report.join(F.broadcast(flag), how="inner")
+    extra = []
+    if unique_key is not None:
+        extra.append(is_unique(df, [unique_key]).scalar().alias(f"{unique_key}_unique"))
+    return df.agg(F.count(F.lit(1)).alias("rows"), *[_share(p).alias(name) for name, p in rates.items()]).select("*", *extra)
