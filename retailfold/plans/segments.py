@@ -347,6 +347,14 @@ SELECT CAST(r + f + m AS INTEGER) AS total, r, f, m, count(*) AS n FROM ({RFM_SC
 """
 
 
+RFM_SCORES_TODAY_SQL = (
+    "WITH t AS (SELECT CAST(current_timestamp AT TIME ZONE 'UTC' AS DATE) AS as_of) "
+    "SELECT user_id, as_of, recent_date, recency, frequency, monetary, r, f, m FROM ("
+    + RFM_SCORES_SQL.replace("DATE '2020-05-20'", "(SELECT as_of FROM t)")
+    + ") CROSS JOIN t"
+)
+
+
 def _rank_matrix_sql(units: str) -> str:
     return f"""
 WITH u AS ({units}), ranks AS (SELECT unnest([5, 4, 3, 2, 1]) AS rank)

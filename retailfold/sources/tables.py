@@ -7,8 +7,8 @@ the cleaning jobs test for nulls themselves.
 
 Results that a dashboard or a later job reads are written as Parquet tables
 under an output directory. When a caller gives none, the directory comes from
-the session: ``spark.retailfold.output.dir`` if set, else a folder inside the shared
-``spark.checkpoint.dir`` of the cluster.
+the session: ``spark.retailfold.output.dir`` if set, else a folder in the
+session's table warehouse (``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
@@ -76,9 +76,11 @@ def people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by the session.
+    """The cluster-wide folder for checkpoints, as named by the session.
 
-    Library code never invents a machine-local folder: on a cluster every
+    ``spark.checkpoint.dir`` when set; otherwise a folder in the session's
+    table warehouse (``spark.sql.warehouse.dir``), which on a cluster is shared
+    storage as well. Library code never invents a machine-local folder: every
     executor must see what another one wrote.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -87,14 +89,22 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can read")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(warehouse, "_retailfold_checkpoints")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable checkpoints at :func:`shared_dir` unless the context already has a folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
 def output_dir(spark: SparkSession) -> str:
+    """Where result tables go: ``spark.retailfold.output.dir``, else the session's warehouse."""
     configured = spark.conf.get("spark.retailfold.output.dir", None)
     if configured:
         return configured
-    return os.path.join(shared_dir(spark), "retailfold-tables")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "retailfold")
 
 
 def publish(df: DataFrame, name: str, out_dir: str | None = None, *, partition_by: list[str] | None = None) -> DataFrame:
