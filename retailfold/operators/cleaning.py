@@ -62,7 +62,8 @@ def keep_first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str])
     Written as ``min`` of a struct whose leading fields are the order, so it is
     an ordinary aggregate: rows of one key are combined before the shuffle
     (map-side), and a key repeated on millions of rows costs no more than any
-    other key. Rows equal on the whole order are interchangeable.
+    other key. Rows equal on the whole order are told apart by the remaining
+    columns in table order (nulls first), so the pick is deterministic.
     """
     sort_fields = []
     for i, c in enumerate(order):

@@ -25,6 +25,7 @@ def salted_self_pairs(
     item: str,
     value_cols: tuple[str, ...],
     chunk: int = 2000,
+    pairs_per_task: int = 1_000_000,
 ) -> DataFrame:
     """All ordered pairs of rows that share ``group``, self pairs included.
 
@@ -36,7 +37,13 @@ def salted_self_pairs(
     salts = sizes.select(group, F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(chunk))).cast("int").alias("_k"))
     sized = df.join(salts, group)
 
-    left = sized.select(
+    # The work is the number of pairs, not the input size: a small reduced
+    # table can explode into many pairs. Spread the left side so each task
+    # builds about ``pairs_per_task`` pairs, whatever partitioning the input had.
+    total_pairs = sizes.agg(F.sum(F.col("_m") * F.col("_m"))).first()[0] or 0
+    floor = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(floor, -(-total_pairs // pairs_per_task))
+    left = sized.repartition(tasks, group, item).select(
         F.col(group),
         F.col(item).alias("item_a"),
         *[F.col(v).alias(f"{v}_a") for v in value_cols],
@@ -59,26 +66,48 @@ def co_occurrence(
     *,
     include_self: bool,
     chunk: int = 2000,
-    exact_type: str | None = None,
+    scale: int | None = None,
 ) -> DataFrame:
     """For each ordered item pair sharing a group: ``groups`` (how many) and ``dot``.
 
     ``dot`` is ``sum over shared groups of weight_a * weight_b``. With
-    ``exact_type`` (a decimal type) the weights are multiplied and summed
-    exactly in that type; otherwise as doubles. The aggregate has a partial
+    ``scale`` the weights are exact decimals with that many fraction digits:
+    they are multiplied and summed exactly as 64-bit integers in units of
+    ``10**-scale`` (which stays on Spark's fast primitive path, unlike wide
+    decimals) and the sum is returned as a decimal with ``2 * scale`` digits.
+    Without ``scale`` the arithmetic is in doubles. The aggregate has a partial
     stage before the pair shuffle, so a pair seen in many groups is combined
-    map-side.
+    map-side. Only pairs with ``item_a <= item_b`` are built and aggregated;
+    the result is mirrored afterwards.
     """
     pairs = salted_self_pairs(df, group, item, (weight,), chunk)
-    if not include_self:
-        pairs = pairs.where(F.col("item_a") != F.col("item_b"))
-    if exact_type:
-        prod = F.col(f"{weight}_a").cast(exact_type) * F.col(f"{weight}_b").cast(exact_type)
+    # the measure is symmetric: build each unordered pair once, mirror after aggregating
+    keep = F.col("item_a") <= F.col("item_b") if include_self else F.col("item_a") < F.col("item_b")
+    pairs = pairs.where(keep)
+    if scale is not None:
+        unit = 10**scale
+        a = (F.col(f"{weight}_a") * F.lit(unit)).cast("long")
+        b = (F.col(f"{weight}_b") * F.lit(unit)).cast("long")
+        dot = (F.sum(a * b).cast("decimal(38,0)") / F.lit(unit * unit)).cast(f"decimal(38,{2 * scale})")
     else:
-        prod = F.col(f"{weight}_a").cast("double") * F.col(f"{weight}_b").cast("double")
-    return pairs.groupBy("item_a", "item_b").agg(
+        dot = F.sum(F.col(f"{weight}_a").cast("double") * F.col(f"{weight}_b").cast("double"))
+    half = pairs.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("groups"),
-        F.sum(prod).alias("dot"),
+        dot.alias("dot"),
+    )
+    both = F.explode(
+        F.when(
+            F.col("item_a") == F.col("item_b"),
+            F.array(F.struct(F.col("item_a").alias("a"), F.col("item_b").alias("b"))),
+        ).otherwise(
+            F.array(
+                F.struct(F.col("item_a").alias("a"), F.col("item_b").alias("b")),
+                F.struct(F.col("item_b").alias("a"), F.col("item_a").alias("b")),
+            )
+        )
+    ).alias("_p")
+    return half.select(both, "groups", "dot").select(
+        F.col("_p.a").alias("item_a"), F.col("_p.b").alias("item_b"), "groups", "dot"
     )
 
 

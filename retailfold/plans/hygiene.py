@@ -51,7 +51,9 @@ CLEAN_PURCHASES_SQL = f"""
 WITH good AS (
   SELECT * FROM purchases WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND created_at IS NOT NULL
 ), r AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at, total ASC NULLS LAST, quantity ASC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at, total ASC NULLS LAST, quantity ASC NULLS LAST,
+                                              user_id, product_id, subtotal NULLS FIRST, tax NULLS FIRST,
+                                              created_at) AS rn
   FROM good
 )
 SELECT {_ALL} FROM r WHERE rn = 1

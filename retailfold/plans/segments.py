@@ -143,7 +143,7 @@ def decile_analysis(purchases: DataFrame, people: DataFrame, tiles: int = 10, ba
         F.sum("amount").cast("decimal(38,4)").alias("group_amount"),
         F.avg(F.col("amount").cast("double")).alias("avg_amount"),
     )
-    grand = amounts.agg(F.sum("amount")).scalar()
+    grand = ranked.agg(F.sum("amount")).scalar()
     share = F.lit(100.0) * safe_ratio(F.col("group_amount"), grand)
     # one row per tile: the unpartitioned window below holds ``tiles`` rows
     running = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
@@ -189,10 +189,9 @@ def abc_classes(amounts: DataFrame, key: str, cuts: tuple[float, float] = (70, 9
     """
     known = amounts.where(F.col("product_amount").isNotNull())
     levels = known.groupBy("product_amount").agg(F.sum("product_amount").alias("_tied"))
-    cumulative = banded_running_sum(
-        levels, [F.col("product_amount").desc()], "_tied", "_cum", bands=bands
-    ).select("product_amount", "_cum")
-    grand = known.agg(F.sum("product_amount")).scalar()
+    running = banded_running_sum(levels, [F.col("product_amount").desc()], "_tied", "_cum", bands=bands)
+    cumulative = running.select("product_amount", "_cum")
+    grand = running.agg(F.sum("_tied")).scalar()
     joined = amounts.join(cumulative, "product_amount", "left")
     scaled = F.col("_cum") * F.lit(100)
     a_cut, b_cut = cuts

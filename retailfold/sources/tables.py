@@ -99,6 +99,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored rows.
+
+    Used for small reduced tables (scores per buyer and product, counts per
+    product and day) that several later steps read: they are computed once
+    instead of once per reader, and a lost executor does not send the job back
+    to the raw purchases.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession) -> str:
     """Where result tables go: ``spark.retailfold.output.dir``, else the session's warehouse."""
     configured = spark.conf.get("spark.retailfold.output.dir", None)
