@@ -18,9 +18,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_key(ts: str | Column = "created_at") -> Column:
-    """Calendar month of a wall-clock timestamp as ``YYYY-MM`` text."""
-    return F.date_format(col(ts), "yyyy-MM")
+def month_number(ts: str | Column = "created_at") -> Column:
+    """Calendar month as the integer ``yyyymm``.
+
+    Grouping on this integer avoids formatting a string for every purchase;
+    :func:`month_text` turns the (far fewer) aggregated keys into text.
+    """
+    return (F.year(col(ts)) * 100 + F.month(col(ts))).cast("int")
+
+
+def month_text(num: str | Column) -> Column:
+    """``yyyymm`` integer as ``YYYY-MM`` text; null stays null."""
+    n = col(num)
+    return F.when(n.isNotNull(), F.format_string("%04d-%02d", (n / 100).cast("int"), n % 100))
 
 
 def calendar_date(ts: str | Column = "created_at") -> Column:

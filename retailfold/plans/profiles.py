@@ -13,7 +13,8 @@ from retailfold.functions.columns import (
     canonical_source,
     frequency_score,
     monetary_score,
-    month_key,
+    month_number,
+    month_text,
     recency_score,
 )
 from retailfold.operators.cleaning import clean_people
@@ -153,16 +154,17 @@ def monthly_revenue_by_source(purchases: DataFrame, people: DataFrame) -> DataFr
     """
     per_user_month = (
         purchases.where(F.col("created_at").isNotNull())
-        .groupBy("user_id", month_key("created_at").alias("sa_month"))
+        .groupBy("user_id", month_number("created_at").alias("_m"))
         .agg(F.sum("total").alias("_t"), F.count(F.lit(1)).alias("_n"))
     )
     sources = people.dropDuplicates(["id"]).select(F.col("id").alias("user_id"), canonical_source("source").alias("source_clean"))
     joined = per_user_month.join(sources, "user_id")
-    return joined.groupBy("source_clean", "sa_month").agg(
+    summed = joined.groupBy("source_clean", "_m").agg(
         F.sum("_t").cast(MONEY_SUM).alias("total"),
         F.sum("_n").cast("long").alias("n"),
         F.count(F.lit(1)).cast("long").alias("buyers"),
     )
+    return summed.select("source_clean", month_text("_m").alias("sa_month"), "total", "n", "buyers")
 
 
 MONTHLY_REVENUE_BY_SOURCE_SQL = f"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailfold.functions.columns import MONEY_SUM, histogram_bucket, money_sum, month_key, safe_ratio
+from retailfold.functions.columns import MONEY_SUM, histogram_bucket, money_sum, month_number, month_text, safe_ratio
 from retailfold.sources import tables
 
 
@@ -26,11 +26,12 @@ def counted_purchases(purchases: DataFrame) -> DataFrame:
 
 def monthly_sales(purchases: DataFrame) -> DataFrame:
     """Revenue and row count per product and ``YYYY-MM`` month (months with rows only)."""
-    return (
+    grouped = (
         counted_purchases(purchases)
-        .groupBy("product_id", month_key("created_at").alias("sa_month"))
+        .groupBy("product_id", month_number("created_at").alias("_m"))
         .agg(money_sum("total").alias("total"), F.count(F.lit(1)).alias("n"))
     )
+    return grouped.select("product_id", month_text("_m").alias("sa_month"), "total", "n")
 
 
 MONTHLY_SALES_SQL = """
@@ -163,8 +164,9 @@ def fan_chart(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """
     monthly = (
         purchases.where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("product_id", month_key("created_at").alias("sa_month"))
+        .groupBy("product_id", month_number("created_at").alias("_m"))
         .agg(money_sum("total").alias("amount"))
+        .select("product_id", month_text("_m").alias("sa_month"), "amount")
     )
     titled = monthly.join(products.select(F.col("id").alias("product_id"), "title"), "product_id")
     w = Window.partitionBy("product_id").orderBy("sa_month").rowsBetween(Window.unboundedPreceding, 0)
@@ -204,9 +206,9 @@ def _year_window_sales(purchases: DataFrame, products: DataFrame, year: int, key
     start = F.lit(f"{year - 1}-01-01 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
     in_range = purchases.where((F.col("created_at") >= start) & (F.col("created_at") < end) & F.col("product_id").isNotNull())
-    per_product = in_range.groupBy("product_id", month_key("created_at").alias("sa_month")).agg(
+    per_product = in_range.groupBy("product_id", month_number("created_at").alias("_m")).agg(
         F.sum("total").alias("_amount")
-    )
+    ).select("product_id", month_text("_m").alias("sa_month"), "_amount")
     known = per_product.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     return known.groupBy(*keys, "sa_month").agg(F.sum("_amount").cast(MONEY_SUM).alias("monthly"))
 
@@ -277,8 +279,9 @@ def monthly_rollup(purchases: DataFrame) -> DataFrame:
     """
     rolled = (
         counted_purchases(purchases)
-        .rollup(month_key("created_at").alias("sa_month"), "product_id")
+        .rollup(month_number("created_at").alias("_m"), "product_id")
         .agg(money_sum("total").alias("total"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
+        .withColumn("sa_month", month_text("_m"))
     )
     level = F.when(F.col("_g") == 0, "product").when(F.col("_g") == 1, "month").otherwise("all")
     return rolled.select(level.alias("level"), "sa_month", "product_id", "total", "n")
@@ -297,8 +300,9 @@ def monthly_cube(purchases: DataFrame) -> DataFrame:
     """Revenue and counts for every subset of (month, product), labelled by level."""
     cubed = (
         counted_purchases(purchases)
-        .cube(month_key("created_at").alias("sa_month"), "product_id")
+        .cube(month_number("created_at").alias("_m"), "product_id")
         .agg(money_sum("total").alias("total"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
+        .withColumn("sa_month", month_text("_m"))
     )
     level = (
         F.when(F.col("_g") == 0, "product_month")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from retailfold.functions.columns import MONEY_SUM, month_key
+from retailfold.functions.columns import MONEY_SUM, month_number, month_text
 from retailfold.operators.cleaning import PURCHASE_PICK_ORDER, keep_first_per_key, split_purchases
 from retailfold.sources import tables
 from retailfold.sources.schemas import PURCHASE_COLUMNS, PURCHASES
@@ -88,9 +88,9 @@ def merge_slice(batch: DataFrame, seq: int, base: str) -> None:
         best = best.persist()
         _write(best, base, KEPT, seq)
 
-        monthly = best.groupBy("product_id", month_key("created_at").alias("sa_month")).agg(
+        monthly = best.groupBy("product_id", month_number("created_at").alias("_m")).agg(
             F.sum("total").cast(MONEY_SUM).alias("total"), F.count(F.lit(1)).alias("n")
-        )
+        ).select("product_id", month_text("_m").alias("sa_month"), "total", "n")
         _write(monthly, base, MONTHLY, seq)
 
         day = F.to_date("loaded_at")
