@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "monthly_sales": trends.run_monthly_sales,
     "monthly_sales_filled": trends.run_monthly_sales_filled,
     "product_moving_avg": trends.run_product_moving_avg,
+    "product_moving_avg_filled": trends.run_product_moving_avg_filled,
     "product_prev_month": trends.run_product_prev_month,
     "period_ratio": trends.run_period_ratio,
     "product_month_neighbors": trends.run_product_month_neighbors,
@@ -67,6 +68,7 @@ JOBS: dict[str, Job] = {
     "rfm_rank_matrix_by_users": segments.run_rfm_rank_matrix_by_users,
     # affinity
     "association_rules": affinity.run_association_rules,
+    "association_rules_nonzero": affinity.run_association_rules_nonzero,
     "association_within_days": affinity.run_association_within_days,
     "interest_scores": affinity.run_interest_scores,
     "item_dot_similarity": affinity.run_item_dot_similarity,

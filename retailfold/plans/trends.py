@@ -106,6 +106,26 @@ FROM ({MONTHLY_SALES_SQL})
 """
 
 
+def product_moving_avg_filled(purchases: DataFrame, months: int = 6) -> DataFrame:
+    """Mean over this and the ``months - 1`` calendar months before it, months without sales counted as 0.
+
+    Runs on :func:`monthly_sales_filled`, so the frame always spans calendar
+    months (fewer at the start of a product's series).
+    """
+    w = _series_window().rowsBetween(-(months - 1), 0)
+    return monthly_sales_filled(purchases).select(
+        "product_id", "sa_month", F.avg(F.col("total").cast("double")).over(w).alias("moving_avg")
+    )
+
+
+PRODUCT_MOVING_AVG_FILLED_SQL = f"""
+SELECT product_id, sa_month,
+       avg(CAST(total AS DOUBLE)) OVER (PARTITION BY product_id ORDER BY sa_month
+                                         ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM ({MONTHLY_SALES_FILLED_SQL})
+"""
+
+
 def product_prev_month(purchases: DataFrame) -> DataFrame:
     """Monthly revenue beside the previous month with sales."""
     return monthly_sales(purchases).select(
@@ -381,6 +401,10 @@ def run_product_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_moving_avg(tables.purchases(spark, data_dir))
 
 
+def run_product_moving_avg_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_moving_avg_filled(tables.purchases(spark, data_dir))
+
+
 def run_product_prev_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_prev_month(tables.purchases(spark, data_dir))
 
