@@ -95,7 +95,12 @@ def buyer_product_titles(purchases: DataFrame, products: DataFrame, people: Data
     joined = pairs.join(products.select(F.col("id").alias("product_id"), "title"), "product_id").join(
         people.select(F.col("id").alias("user_id"), "name"), "user_id"
     )
-    return joined.select("product_id", "title", "name").distinct().orderBy(F.col("name").asc_nulls_last())
+    # the extra sort keys only let range partitioning split a frequent name
+    return (
+        joined.select("product_id", "title", "name")
+        .distinct()
+        .orderBy(F.col("name").asc_nulls_last(), F.col("product_id").asc_nulls_last(), F.col("title").asc_nulls_last())
+    )
 
 
 BUYER_PRODUCT_TITLES_SQL = """
@@ -264,7 +269,12 @@ def greatest_id(purchases: DataFrame, products: DataFrame, people: DataFrame) ->
         "name",
         F.greatest("product_id", "user_id").alias("greatest_id"),
         F.least("product_id", "user_id").alias("least_id"),
-    ).orderBy(F.col("name").asc_nulls_last())
+    ).orderBy(
+        # the extra sort keys only let range partitioning split the rows of a frequent name
+        F.col("name").asc_nulls_last(),
+        F.col("greatest_id").asc_nulls_last(),
+        F.col("least_id").asc_nulls_last(),
+    )
 
 
 GREATEST_ID_SQL = """

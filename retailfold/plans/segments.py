@@ -45,7 +45,9 @@ def source_product_flags(purchases: DataFrame, people: DataFrame, a: str, b: str
     people are cut to the two sources before the join.
     """
     sides = people.where(F.col("source").isin(a, b)).select(F.col("id").alias("user_id"), "source")
-    joined = purchases.select("user_id", "product_id").join(sides, "user_id")
+    # distinct (buyer, product) pairs first: a buyer's repeat purchases collapse map-side
+    pairs = purchases.select("user_id", "product_id").distinct()
+    joined = pairs.join(sides, "user_id")
     return joined.groupBy("product_id").agg(
         F.bool_or(F.col("source") == a).alias("in_a"),
         F.bool_or(F.col("source") == b).alias("in_b"),

@@ -57,3 +57,19 @@ def test_all_ordered_pairs(spark):
     got = [(r.item_a, r.item_b) for r in pairs.collect()]
     assert len(got) == len(expected)
     assert set(got) == expected
+
+
+def test_within_days_salted_equals_reference(spark):
+    import os
+
+    from conftest import data_root
+    from oracle import assert_same_rows
+    from retailfold.plans import affinity
+    from retailfold.sources import tables
+
+    data_dir = os.path.join(data_root(), "odd")
+    # a tiny chunk salts almost every (buyer, block) group
+    got = affinity.association_within_days(
+        tables.purchases(spark, data_dir), tables.people(spark, data_dir), chunk=3, pairs_per_task=50_000
+    )
+    assert_same_rows(got, affinity.ASSOCIATION_WITHIN_DAYS_SQL, data_dir)
