@@ -24,11 +24,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="folder for the written tables")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints (default: the session's)")
     parser.add_argument("--master", help="Spark master URL, for runs outside spark-submit")
+    parser.add_argument(
+        "--shuffle-partitions", help="initial shuffle partitions (adaptive execution merges them); default 4000"
+    )
     args = parser.parse_args(argv)
 
     conf = {"spark.retailfold.output.dir": args.output}
     if args.checkpoint_dir:
         conf["spark.checkpoint.dir"] = args.checkpoint_dir
+    if args.shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = args.shuffle_partitions
     spark = build_session(f"retailfold-{args.job}", args.master, conf)
     spark.conf.set("spark.retailfold.output.dir", args.output)
     result = JOBS[args.job](spark, args.input)

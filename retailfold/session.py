@@ -4,20 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for. Adaptive execution re-plans joins from the
-# sizes it observes (broadcasting a side only once it is measured small),
-# coalesces small shuffle partitions and splits skewed ones.
+# Settings the jobs are tuned for.
+#
+# * Adaptive execution re-plans joins from the sizes it observes (a side is
+#   broadcast only once it is measured under the broadcast threshold),
+#   coalesces small shuffle partitions and splits skewed ones.
+# * Shuffles start with many partitions and AQE merges them towards the
+#   advisory size, so the same settings serve a small test and a full-size
+#   run: a 100 TB feed shuffled at 256 MB per partition needs ~400k
+#   partitions before coalescing, a 1 GB sample only a handful after it.
+# * Scan splits of 256 MB keep Parquet tasks large enough to amortise
+#   scheduling but small enough to fit executor memory.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
 def build_session(app_name: str = "retailfold", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session with :data:`DEFAULTS` plus ``conf``; settings already made elsewhere win."""
+    """Get or create a session with :data:`DEFAULTS` plus ``conf`` (``conf`` wins)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
