@@ -45,18 +45,36 @@ QUALITY = "quality_parts"
 RUNS = "_runs"
 
 
-def _history(spark: SparkSession, base: str, name: str, before: int) -> DataFrame | None:
-    """Rows written by slices numbered below ``before``; None when nothing was written yet."""
+# Id tables are partitioned by id block. Purchase ids rise with purchase time
+# and rows arrive at most a few months late, so one slice touches few blocks
+# and its lookup of earlier slices reads only those blocks, not all history.
+ID_BLOCK_SIZE = 1 << 20
+MAX_PRUNED_BLOCKS = 10_000
+
+
+def _id_block(c: str = "id"):
+    return F.floor(F.col(c) / F.lit(ID_BLOCK_SIZE)).cast("long")
+
+
+def _history(spark: SparkSession, base: str, name: str, before: int, blocks: list[int] | None = None) -> DataFrame | None:
+    """Rows written by slices numbered below ``before`` (in ``blocks`` if given); None when nothing was written yet."""
     path = os.path.join(base, name)
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return df.where(F.col("seq") < before)
+    df = df.where(F.col("seq") < before)
+    if blocks is not None and "id_block" in df.columns:
+        df = df.where(F.col("id_block").isin(blocks))
+    return df
 
 
-def _write(df: DataFrame, base: str, name: str, seq: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(base, name, f"seq={seq}"))
+def _write(df: DataFrame, base: str, name: str, seq: int, by_id_block: bool = False) -> None:
+    target = os.path.join(base, name, f"seq={seq}")
+    if by_id_block:
+        df.withColumn("id_block", _id_block()).write.mode("overwrite").partitionBy("id_block").parquet(target)
+    else:
+        df.write.mode("overwrite").parquet(target)
 
 
 def merge_slice(batch: DataFrame, seq: int, base: str) -> None:
@@ -64,7 +82,8 @@ def merge_slice(batch: DataFrame, seq: int, base: str) -> None:
 
     The slice is persisted while its five outputs are derived from it and
     released at the end; the lookups against earlier slices are semi-joins
-    that read only the id column of the history.
+    that read only the id column of the history, and only in the id blocks
+    the slice touches.
     """
     spark = batch.sparkSession
     batch = batch.select(*PURCHASE_COLUMNS).persist()
@@ -72,21 +91,25 @@ def merge_slice(batch: DataFrame, seq: int, base: str) -> None:
         good, bad = split_purchases(batch)
         _write(bad, base, QUARANTINE, seq)
 
+        # the id blocks this slice touches: a short list, since ids follow purchase time
+        touched = batch.select(_id_block().alias("b")).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
+        blocks = [r.b for r in touched] if len(touched) <= MAX_PRUNED_BLOCKS else None
+
         first_seen = batch.groupBy("id").agg(F.min("loaded_at").alias("first_loaded_at"))
-        seen_before = _history(spark, base, IDS, seq)
+        seen_before = _history(spark, base, IDS, seq, blocks)
         if seen_before is not None:
             old = seen_before.select("id").join(first_seen.select("id"), "id", "left_semi")
             first_seen = first_seen.join(old, "id", "left_anti")
         first_seen = first_seen.persist()
-        _write(first_seen, base, IDS, seq)
+        _write(first_seen, base, IDS, seq, by_id_block=True)
 
         best = keep_first_per_key(good, ["id"], PURCHASE_PICK_ORDER)
-        kept_before = _history(spark, base, KEPT, seq)
+        kept_before = _history(spark, base, KEPT, seq, blocks)
         if kept_before is not None:
             old = kept_before.select("id").join(best.select("id"), "id", "left_semi")
             best = best.join(old, "id", "left_anti")
         best = best.persist()
-        _write(best, base, KEPT, seq)
+        _write(best, base, KEPT, seq, by_id_block=True)
 
         monthly = best.groupBy("product_id", month_number("created_at").alias("_m")).agg(
             F.sum("total").cast(MONEY_SUM).alias("total"), F.count(F.lit(1)).alias("n")
