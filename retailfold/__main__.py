@@ -12,14 +12,20 @@ import argparse
 import os
 import sys
 
-from retailfold.jobs import JOBS
+from retailfold.jobs import DESCRIPTIONS, JOBS
 from retailfold.session import build_session
 from retailfold.sources import tables
 
 
 def main(argv: list[str] | None = None) -> int:
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in sorted(JOBS):
+            print(f"{name:34} {DESCRIPTIONS.get(name, '')}")
+        return 0
     parser = argparse.ArgumentParser(prog="retailfold", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), help="job name; --list shows them all")
     parser.add_argument("--input", required=True, help="folder of raw <table>.parquet files")
     parser.add_argument("--output", required=True, help="folder for the written tables")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints (default: the session's)")

@@ -112,3 +112,90 @@ JOBS: dict[str, Job] = {
     "stream_quality_rates": feed.run_stream_quality_rates,
     "incremental_load_purchases": feed.run_incremental_load_purchases,
 }
+
+DESCRIPTIONS: dict[str, str] = {
+    "load_typed_tables": "Copy raw purchases, products and people into typed tables (schema-checked first); row counts",
+    "clean_purchases": "One row per purchase id (earliest arrival, then smallest amounts); unusable rows quarantined with a reason",
+    "clean_people": "People dimension: one row per id, trimmed name, unified acquisition channel",
+    "distinct_purchases": "Remove exact repeated rows of the purchase feed",
+    "drop_missing": "Purchases that have a buyer, a product and a purchase time",
+    "fill_quantity_constant": "Missing quantities replaced by 99",
+    "fill_title_from_id": "Missing product titles replaced by the first digit of the product id",
+    "fill_quantity_mean": "Missing quantities replaced by the mean known quantity",
+    "recode_source": "People with their acquisition channel spelled canonically",
+    "padded_key_join": "Partner memberships matched to people by zero-padded member code",
+    "unpivot_qualifications": "Qualification sheet as one row per member and slot",
+    "pivot_monthly_sales": "Each product's yearly revenue as twelve month columns",
+    "duplicate_keys": "Purchase ids occurring on more than one row, with their row count",
+    "uniqueness_check": "Whether purchase ids and people ids are free of repeats",
+    "sign_profile": "Purchase rows by sign of total (missing total counted as negative)",
+    "completeness_rate": "Share of purchase rows with a value, per column",
+    "violation_rate": "Share of purchase rows with a negative total",
+    "quality_report": "Row count, completeness, negative-total share and id uniqueness in one pass",
+    "monthly_sales": "Revenue and purchase count per product and month",
+    "monthly_sales_filled": "Monthly revenue per product with months without sales as zero",
+    "product_moving_avg": "Six-month moving average of monthly revenue over months with sales",
+    "product_moving_avg_filled": "Six-month moving average over calendar months, empty months as zero",
+    "product_prev_month": "Monthly revenue beside the previous month with sales",
+    "period_ratio": "Monthly revenue relative to the previous month with sales",
+    "product_month_neighbors": "Monthly revenue beside the month two back and the next month with sales",
+    "fan_chart": "Monthly revenue indexed to each product's first month (= 100); dashboard table",
+    "z_chart": "Monthly, year-to-date and moving annual revenue for one year; dashboard table",
+    "z_chart_by_product": "Z chart per product",
+    "monthly_rollup": "Revenue and counts by month and product with month subtotals and a grand total",
+    "monthly_cube": "Revenue and counts for every subset of month and product",
+    "rollup_histogram": "Equal-width histogram of the monthly rollup totals; dashboard table",
+    "segment_overlap": "Products bought by customers of both of two acquisition channels",
+    "segment_union": "Products bought by customers of either of two acquisition channels",
+    "segment_except": "Products bought by customers of the first channel but none of the second",
+    "nps": "Net promoter score over purchases weighted by product rating",
+    "decile_analysis": "Buyers in ten equal groups by spend with revenue shares; dashboard table",
+    "abc_analysis": "A/B/C classes of product titles by cumulative revenue share; dashboard table",
+    "abc_by_product": "A/B/C classes of individual products",
+    "rfm_metrics": "Recency, frequency and monetary value per buyer",
+    "rfm_scores": "RFM scores 1-5 per buyer; written as a table",
+    "rfm_scores_today": "RFM scores as of the day the job runs",
+    "rfm_segments": "Buyers per occupied RFM score cell",
+    "rfm_rank_matrix": "Five-row summary counting occupied RFM cells per rank",
+    "rfm_rank_matrix_by_users": "Five-row summary counting buyers per RFM rank",
+    "association_rules": "Support, confidence and lift of every ordered product pair on the same day",
+    "association_rules_nonzero": "Same-day association measures for pairs that share at least one day",
+    "association_within_days": "Association measures for pairs bought by one buyer within 30 days",
+    "interest_scores": "A buyer's interest in each product, from purchase quantities",
+    "item_dot_similarity": "Ranked dot-product similarity between products",
+    "product_unit_scores": "Interest scores scaled to unit length per product",
+    "item_cosine_similarity": "Ranked cosine similarity between products, self pairs included",
+    "also_bought": "For each product, the ten most similar other products",
+    "item_euclidean_distance": "Euclidean distance between products' interest vectors",
+    "price_with_tax": "Subtotal with tax added, exact",
+    "purchases_after_date": "Purchases after 2018-11-11 00:00",
+    "id_and_low_tax": "Purchases with id above 70 and tax below 4%",
+    "id_or_low_tax": "Purchases with id above 70 or tax below 4%",
+    "product_id_like": "Purchases whose product id contains 36",
+    "scalar_subquery_match": "Purchases whose id is the smallest even id below 10",
+    "conditional_amount": "subtotal x tax for products above 100, else 100",
+    "buyer_product_titles": "Distinct product, title and buyer name, by name",
+    "purchases_with_titles_left": "Every purchase with its product title and rating (left join)",
+    "user_revenue": "Spend per buyer, lowest first",
+    "worst_selling_products": "The ten products with the lowest revenue",
+    "revenue_summary": "Counts, sum, mean, extremes and first/last purchase in one row",
+    "most_frequent_buyer": "The buyer on the most purchase rows",
+    "most_frequent_buyer_per_product": "Per product, the buyer on most of its rows",
+    "median_tax": "Exact interpolated median tax rate",
+    "purchase_rank_in_product": "Each product's purchases numbered by rising total",
+    "high_tax_union_all": "Tax and time of high-tax purchases, appended to themselves",
+    "greatest_id": "Larger and smaller of product id and buyer id per purchase, by buyer name",
+    "rounded_product_revenue": "Revenue per product rounded to one decimal, lowest first",
+    "purchase_preview": "Any ten purchase rows for a quick look",
+    "padded_user_codes": "Distinct buyer ids as zero-padded 8-character codes",
+    "approx_total_quartiles": "Approximate quartiles of purchase totals per product",
+    "approx_distinct_buyers": "Approximate distinct buyers per product",
+    "approx_spend_quantiles": "Approximate decile edges of buyer spend",
+    "customer_profile": "One row per customer: identity, RFM and favourite product; written as a table",
+    "product_profile": "One row per product: revenue, reach, rating, ABC class, top partner; written as a table",
+    "monthly_revenue_by_source": "Revenue, purchases and buyers per unified channel and month",
+    "stream_purchase_ingest": "Purchase feed stream into the cleaned purchase table, restart-safe",
+    "stream_monthly_sales": "Monthly sales per product kept current from the feed stream",
+    "stream_quality_rates": "Daily arrival counts: rows, missing, late and repeated rows, from the stream",
+    "incremental_load_purchases": "Scheduled runs merging new feed rows into the purchase table by id",
+}
