@@ -67,6 +67,7 @@ def co_occurrence(
     include_self: bool,
     chunk: int = 2000,
     scale: int | None = None,
+    pairs_per_task: int = 1_000_000,
 ) -> DataFrame:
     """For each ordered item pair sharing a group: ``groups`` (how many) and ``dot``.
 
@@ -80,7 +81,7 @@ def co_occurrence(
     map-side. Only pairs with ``item_a <= item_b`` are built and aggregated;
     the result is mirrored afterwards.
     """
-    pairs = salted_self_pairs(df, group, item, (weight,), chunk)
+    pairs = salted_self_pairs(df, group, item, (weight,), chunk, pairs_per_task)
     # the measure is symmetric: build each unordered pair once, mirror after aggregating
     keep = F.col("item_a") <= F.col("item_b") if include_self else F.col("item_a") < F.col("item_b")
     pairs = pairs.where(keep)
