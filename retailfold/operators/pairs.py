@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailfold.sources.tables import BROADCAST_MAX_ROWS
+
 
 def salted_self_pairs(
     df: DataFrame,
@@ -112,7 +114,9 @@ def co_occurrence(
     )
 
 
-def all_ordered_pairs(items: DataFrame, item: str, *, include_self: bool = False) -> DataFrame:
+def all_ordered_pairs(
+    items: DataFrame, item: str, *, include_self: bool = False, pairs_per_task: int = 4_000_000
+) -> DataFrame:
     """Every ordered pair of the distinct values of ``items[item]``, as ``item_a, item_b``.
 
     Built without a cartesian join: the values are numbered densely in a
@@ -125,13 +129,19 @@ def all_ordered_pairs(items: DataFrame, item: str, *, include_self: bool = False
     distinct = items.select(item).distinct()
     numbered = banded_row_number(distinct, [F.col(item).asc_nulls_first()], out="_idx")
     n = numbered.count()
-    expanded = numbered.select(
+    # each value expands into n rows: spread the values so a task emits about pairs_per_task rows
+    tasks = max(items.sparkSession.sparkContext.defaultParallelism, -(-(n * n) // pairs_per_task))
+    # the upper bound is a scalar subquery, evaluated at run time: a literal bound
+    # would let the optimizer fold the sequence into an n-element constant array
+    upper = numbered.agg(F.max("_idx")).scalar()
+    expanded = numbered.repartition(tasks, item).select(
         F.col(item).alias("item_a"),
-        F.explode(F.sequence(F.lit(1), F.lit(max(n, 1)).cast("long"))).alias("_idx"),
+        F.explode(F.sequence(F.lit(1).cast("long"), upper)).alias("_idx"),
     )
-    if n == 0:
-        expanded = expanded.where(F.lit(False))
     lookup = numbered.select(F.col("_idx"), F.col(item).alias("item_b"))
+    if n <= BROADCAST_MAX_ROWS:
+        # n is counted exactly above, so the lookup's size is known before it is broadcast
+        lookup = F.broadcast(lookup)
     pairs = expanded.join(lookup, "_idx").drop("_idx")
     if not include_self:
         pairs = pairs.where(~F.col("item_a").eqNullSafe(F.col("item_b")))

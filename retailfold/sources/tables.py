@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailfold.sources.schemas import SCHEMAS
@@ -111,6 +112,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest row count a per-product side table may have to be broadcast. Above it
+# the join is left to the planner (sort-merge or adaptive broadcast).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    For small side tables derived from checkpoints or aggregates, whose size
+    the planner cannot estimate before running them. The count stops reading
+    once it passes the bound.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def output_dir(spark: SparkSession) -> str:
     """Where result tables go: ``spark.retailfold.output.dir``, else the session's warehouse."""
     configured = spark.conf.get("spark.retailfold.output.dir", None)
