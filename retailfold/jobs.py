@@ -114,7 +114,7 @@ JOBS: dict[str, Job] = {
 }
 
 DESCRIPTIONS: dict[str, str] = {
-    "load_typed_tables": "Copy raw purchases, products and people into typed tables (schema-checked first); row counts",
+    "load_typed_tables": "Copy raw purchases, products and people into typed tables (schema-checked first, versioned loads); row counts",
     "clean_purchases": "One row per purchase id (earliest arrival, then smallest amounts); unusable rows quarantined with a reason",
     "clean_people": "People dimension: one row per id, trimmed name, unified acquisition channel",
     "distinct_purchases": "Remove exact repeated rows of the purchase feed",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from retailfold.functions.columns import first_character
 from retailfold.operators import cleaning, quality, reshape
@@ -17,22 +20,46 @@ TYPED_TABLES = ("purchases", "products", "people")
 
 
 def load_typed_tables(spark: SparkSession, in_dir: str, out_dir: str, names=TYPED_TABLES) -> DataFrame:
-    """Copy the raw files into typed tables of the same names, replacing the previous load.
+    """Copy the raw files into typed tables of the same names; the new load replaces the old one as a whole.
 
     Every file's schema is checked before anything is written, so a file that
-    cannot be read with its declared types fails the job with the old tables
-    untouched. Rows are copied as read. Returns ``table_name, row_count``, the
-    count taken from the written table.
+    cannot be read with its declared types fails the job and nothing changes.
+    Each table is written under ``<out_dir>/<name>/load_id=<id>``; only after
+    all of them are written is the load recorded in ``<out_dir>/_loads``, and
+    readers (:func:`read_loaded_table`) take the newest recorded load. A load
+    that fails midway is therefore never seen, and the previous load stays
+    readable until the new one is complete. Rows are copied as read. Returns
+    ``table_name, row_count``, the count taken from the written table.
     """
     for name in names:
         tables.check_schema(spark, tables.table_path(in_dir, name), SCHEMAS[name])
+    load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     counts = []
     for name in names:
-        written = tables.publish(tables.read_table(spark, in_dir, name), name, out_dir)
+        written = tables.publish(tables.read_table(spark, in_dir, name), f"{name}/load_id={load_id}", out_dir)
         counts.append((name, written.count()))
+    marker = spark.createDataFrame([(load_id, ",".join(names))], "load_id string, tables string")
+    marker.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "_loads"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def current_load(spark: SparkSession, out_dir: str) -> str | None:
+    """Id of the newest complete load under ``out_dir``; None before the first one."""
+    try:
+        loads = spark.read.parquet(os.path.join(out_dir, "_loads"))
+    except AnalysisException:
+        return None
+    return loads.agg(F.max("load_id")).first()[0]
+
+
+def read_loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A typed table as of the newest complete load."""
+    load_id = current_load(spark, out_dir)
+    if load_id is None:
+        raise FileNotFoundError(f"no complete load under {out_dir}")
+    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(out_dir, name, f"load_id={load_id}"))
+
+
 LOAD_TYPED_TABLES_SQL = """
 SELECT 'purchases' AS table_name, count(*) AS row_count FROM purchases
 UNION ALL SELECT 'products', count(*) FROM products

@@ -212,11 +212,17 @@ def test_load_fails_on_schema_mismatch_and_keeps_old_tables(spark):
         products.write.parquet(os.path.join(folder, "products.parquet"))
     counts = {r.table_name: r.row_count for r in hygiene.load_typed_tables(spark, good_in, out).collect()}
     assert counts == {"purchases": 1, "products": 1, "people": 1}
-    before = sorted(os.listdir(os.path.join(out, "people")))
+    first = hygiene.current_load(spark, out)
     with pytest.raises(Exception):
         hygiene.load_typed_tables(spark, bad_in, out)
-    assert sorted(os.listdir(os.path.join(out, "people"))) == before
-    assert spark.read.parquet(os.path.join(out, "purchases")).schema["total"].dataType == PURCHASES["total"].dataType
+    assert hygiene.current_load(spark, out) == first
+    loaded = hygiene.read_loaded_table(spark, out, "purchases")
+    assert loaded.count() == 1
+    assert loaded.schema["total"].dataType == PURCHASES["total"].dataType
+    # a second good load becomes current as a whole
+    hygiene.load_typed_tables(spark, good_in, out)
+    assert hygiene.current_load(spark, out) > first
+    assert hygiene.read_loaded_table(spark, out, "people").count() == 1
 
 
 def test_preview_rows_are_input_rows(spark):
