@@ -156,7 +156,7 @@ def recode_people_source(people: DataFrame) -> DataFrame:
     return cleaning.recode_source(people.select("id", "name", "source"))
 
 
-_SOURCE_CLEAN_SQL = """
+SOURCE_CLEAN_SQL = """
 CASE WHEN trim(source) IS NULL OR trim(source) = '' THEN NULL
      WHEN lower(trim(source)) IN ('facebook', 'fb') THEN 'Facebook'
      WHEN lower(trim(source)) IN ('twitter', 'twtr') THEN 'Twitter'
@@ -167,7 +167,7 @@ CASE WHEN trim(source) IS NULL OR trim(source) = '' THEN NULL
      ELSE trim(source) END
 """
 
-RECODE_SOURCE_SQL = f"SELECT id, name, source, {_SOURCE_CLEAN_SQL} AS source_clean FROM people"
+RECODE_SOURCE_SQL = f"SELECT id, name, source, {SOURCE_CLEAN_SQL} AS source_clean FROM people"
 
 
 def member_people(partner_members: DataFrame, people: DataFrame, width: int = 8) -> DataFrame:
@@ -240,7 +240,7 @@ def clean_people_job(spark: SparkSession, in_dir: str, out_dir: str) -> DataFram
 
 
 CLEAN_PEOPLE_SQL = f"""
-SELECT DISTINCT id, trim(name) AS name, {_SOURCE_CLEAN_SQL} AS source_clean FROM people
+SELECT DISTINCT id, trim(name) AS name, {SOURCE_CLEAN_SQL} AS source_clean FROM people
 """
 
 

@@ -19,7 +19,7 @@ from retailfold.functions.columns import (
 )
 from retailfold.operators.cleaning import clean_people
 from retailfold.plans import affinity, segments
-from retailfold.plans.hygiene import _SOURCE_CLEAN_SQL
+from retailfold.plans.hygiene import SOURCE_CLEAN_SQL
 from retailfold.sources import tables
 
 
@@ -71,7 +71,7 @@ def customer_profile(purchases: DataFrame, people: DataFrame, as_of: dt.date = s
 
 
 CUSTOMER_PROFILE_SQL = f"""
-WITH pe AS (SELECT DISTINCT id, trim(name) AS name, {_SOURCE_CLEAN_SQL} AS source_clean FROM people),
+WITH pe AS (SELECT DISTINCT id, trim(name) AS name, {SOURCE_CLEAN_SQL} AS source_clean FROM people),
 u AS (SELECT user_id, max(CAST(created_at AS DATE)) AS recent_date, count(created_at) AS frequency,
              CAST(sum(total) AS DECIMAL(28,4)) AS monetary FROM purchases GROUP BY 1),
 c AS (SELECT user_id, product_id, count(*) AS n FROM purchases WHERE product_id IS NOT NULL GROUP BY 1, 2),
@@ -168,7 +168,7 @@ def monthly_revenue_by_source(purchases: DataFrame, people: DataFrame) -> DataFr
 
 
 MONTHLY_REVENUE_BY_SOURCE_SQL = f"""
-WITH pe AS (SELECT DISTINCT id, {_SOURCE_CLEAN_SQL} AS source_clean FROM people)
+WITH pe AS (SELECT DISTINCT id, {SOURCE_CLEAN_SQL} AS source_clean FROM people)
 SELECT pe.source_clean, strftime(p.created_at, '%Y-%m') AS sa_month, CAST(sum(p.total) AS DECIMAL(28,4)) AS total,
        count(*) AS n, count(DISTINCT p.user_id) AS buyers
 FROM purchases p JOIN pe ON p.user_id = pe.id
