@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailfold.functions.columns import money_sum, zero_pad_left, zero_pad_right
+from retailfold.operators.joins import salted_join
 from retailfold.operators.ordering import banded_row_number
 from retailfold.sources import tables
 from retailfold.sources.schemas import PURCHASE_COLUMNS
@@ -112,9 +113,9 @@ FROM purchases p JOIN products pr ON p.product_id = pr.id JOIN people pe ON p.us
 def purchases_with_titles_left(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Every purchase with its product's title and rating (null for unknown products)."""
     dim = products.select(F.col("id").alias("product_id"), "title", "rating")
-    return purchases.select("id", "product_id", "total").join(dim, "product_id", "left").select(
-        "id", "product_id", "total", "title", "rating"
-    )
+    # every purchase row is kept: a product with a large share of the rows is salted over several tasks
+    joined = salted_join(purchases.select("id", "product_id", "total"), dim, "product_id", how="left")
+    return joined.select("id", "product_id", "total", "title", "rating")
 
 
 PURCHASES_WITH_TITLES_LEFT_SQL = """
@@ -264,7 +265,8 @@ def greatest_id(purchases: DataFrame, products: DataFrame, people: DataFrame) ->
     known = purchases.select("user_id", "product_id").join(
         products.select(F.col("id").alias("product_id")), "product_id"
     )
-    joined = known.join(people.select(F.col("id").alias("user_id"), "name"), "user_id")
+    # every purchase row is kept, so a buyer with a large share of all rows is salted over several tasks
+    joined = salted_join(known, people.select(F.col("id").alias("user_id"), "name"), "user_id")
     return joined.select(
         "name",
         F.greatest("product_id", "user_id").alias("greatest_id"),

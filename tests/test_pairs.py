@@ -73,3 +73,15 @@ def test_within_days_salted_equals_reference(spark):
         tables.purchases(spark, data_dir), tables.people(spark, data_dir), chunk=3, pairs_per_task=50_000
     )
     assert_same_rows(got, affinity.ASSOCIATION_WITHIN_DAYS_SQL, data_dir)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from retailfold.operators.joins import salted_join
+
+    # key 1 holds most rows of the large side; key 4 has no dimension row; key 2 has two
+    large = spark.createDataFrame([(i, 1 if i % 5 else (i % 4) + 1) for i in range(200)] + [(999, None)], "id long, k long")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c"), (None, "n")], "k long, v string")
+    for how in ("inner", "left"):
+        got = sorted(salted_join(large, small, "k", how=how, max_rows_per_task=7).collect(), key=str)
+        want = sorted(large.join(small, "k", how).collect(), key=str)
+        assert got == want, how
