@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailfold.functions.columns import canonical_source, missing_reason
+from retailfold.operators.joins import salted_join
 
 REQUIRED_PURCHASE_COLUMNS = ("user_id", "product_id", "created_at")
 
@@ -74,12 +75,6 @@ def keep_first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str])
     return picked.select(*key, *[F.col(f"_best._row.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def keep_first_per_key_window(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``key`` by a ranked window; for orders a struct cannot express (descending keys)."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-
-
 # Which copy of a purchase id is kept: earliest arrival, then smallest amounts (nulls last).
 PURCHASE_PICK_ORDER = ("loaded_at", "total", "quantity")
 
@@ -122,7 +117,8 @@ def padded_key_join(
     """Left-join ``right`` to ``left`` where ``left_key`` equals ``right_key`` zero-padded to ``width``.
 
     The padded key is computed on the right side so the join stays an equi-join
-    (hash or sort-merge, chosen by Spark) on the stored left key.
+    on the stored left key. A code repeated on many left rows (junk such as an
+    empty code) is salted over several tasks.
     """
-    padded = right.withColumn("_code", F.lpad(F.col(right_key).cast("string"), width, "0"))
-    return left.join(padded, left[left_key] == padded["_code"], "left").drop("_code")
+    padded = right.withColumn(left_key, F.lpad(F.col(right_key).cast("string"), width, "0"))
+    return salted_join(left, padded, left_key, how="left")
