@@ -12,6 +12,7 @@ from retailfold.functions.columns import (
     calendar_date,
     canonical_source,
     frequency_score,
+    interest_weight,
     monetary_score,
     month_number,
     month_text,
@@ -23,28 +24,53 @@ from retailfold.plans.hygiene import SOURCE_CLEAN_SQL
 from retailfold.sources import tables
 
 
-def favourite_products(purchases: DataFrame) -> DataFrame:
+def buyer_product_summary(purchases: DataFrame) -> DataFrame:
+    """One pass over the feed: per (buyer, product) rows, rows with a time, latest day, revenue, interest.
+
+    Both profiles derive all of their per-buyer and per-product figures from
+    this table, so the purchase feed is scanned and shuffled once per profile
+    instead of once per figure. Within one query plan Spark reuses the
+    summary's shuffle for every branch that reads it; the runners also keep it
+    persisted while steps that run as separate jobs read it.
+    """
+    return purchases.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("created_at").alias("timed_rows"),
+        F.max(calendar_date("created_at")).alias("last_day"),
+        F.sum("total").alias("revenue"),
+        F.sum(interest_weight("quantity")).alias("interest"),
+    )
+
+
+def favourite_products(summary: DataFrame) -> DataFrame:
     """``user_id, favorite_product``: the product on most of a buyer's rows, smallest on ties.
 
     ``min`` over a (-count, product) struct is an ordinary aggregate, merged
-    map-side, so a buyer with millions of rows is not one window task.
+    map-side, so a buyer with many products is not one window task.
     """
-    counts = purchases.where(F.col("product_id").isNotNull()).groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("_n")
+    counts = summary.where(F.col("product_id").isNotNull())
+    best = counts.groupBy("user_id").agg(
+        F.min(F.struct((-F.col("rows")).alias("k"), F.col("product_id").alias("p"))).alias("_b")
     )
-    best = counts.groupBy("user_id").agg(F.min(F.struct((-F.col("_n")).alias("k"), F.col("product_id").alias("p"))).alias("_b"))
     return best.select("user_id", F.col("_b.p").alias("favorite_product"))
 
 
-def customer_profile(purchases: DataFrame, people: DataFrame, as_of: dt.date = segments.AS_OF) -> DataFrame:
-    """Identity, RFM metrics and scores, and favourite product for each distinct person."""
+def customer_profile(
+    purchases: DataFrame, people: DataFrame, as_of: dt.date = segments.AS_OF, summary: DataFrame | None = None
+) -> DataFrame:
+    """Identity, RFM metrics and scores, and favourite product for each distinct person.
+
+    ``summary`` is :func:`buyer_product_summary` of ``purchases`` when the
+    caller already has it.
+    """
     persons = clean_people(people).withColumnRenamed("id", "user_id")
-    per_user = purchases.groupBy("user_id").agg(
-        F.max(calendar_date("created_at")).alias("recent_date"),
-        F.count("created_at").alias("frequency"),
-        F.sum("total").cast(MONEY_SUM).alias("monetary"),
+    summary = buyer_product_summary(purchases) if summary is None else summary
+    per_user = summary.groupBy("user_id").agg(
+        F.max("last_day").alias("recent_date"),
+        F.sum("timed_rows").alias("frequency"),
+        F.sum("revenue").cast(MONEY_SUM).alias("monetary"),
     )
-    joined = persons.join(per_user, "user_id", "left").join(favourite_products(purchases), "user_id", "left")
+    joined = persons.join(per_user, "user_id", "left").join(favourite_products(summary), "user_id", "left")
     metrics = joined.select(
         "user_id",
         "name",
@@ -95,25 +121,32 @@ FROM m
 """
 
 
-def product_profile(purchases: DataFrame, people: DataFrame, products: DataFrame) -> DataFrame:
+def product_profile(
+    purchases: DataFrame, people: DataFrame, products: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
     """Revenue, reach, rating, ABC class and closest partner for each catalogue product.
 
-    Distinct buyers are counted exactly by first reducing to (product, buyer)
-    pairs, a partial aggregate, so no task collects a product's buyer set.
+    Revenue, rows, distinct buyers, the ABC input and the interest scores all
+    come from one (buyer, product) summary of the feed (``summary``, when the
+    caller already has it); distinct buyers are the summary's rows per product,
+    so no task collects a product's buyer set.
     """
-    stats = purchases.where(F.col("product_id").isNotNull()).groupBy("product_id", "user_id").agg(
-        F.sum("total").alias("_rev"), F.count(F.lit(1)).alias("_rows")
-    )
-    per_product = stats.groupBy("product_id").agg(
-        F.sum("_rev").cast(MONEY_SUM).alias("revenue"),
-        F.sum("_rows").cast("long").alias("purchases"),
+    summary = buyer_product_summary(purchases) if summary is None else summary
+    summary = summary.where(F.col("product_id").isNotNull())
+    per_product = summary.groupBy("product_id").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("rows").cast("long").alias("purchases"),
         F.count("user_id").cast("long").alias("buyers"),
     )
-    classes = segments.abc_by_product(purchases, products).select("product_id", "abc_rank")
-    partners = affinity.also_bought(affinity.interest_scores(purchases, people), k=1).select(
-        "product_id", F.col("other_product_id").alias("top_partner")
-    )
     catalogue = products.select(F.col("id").alias("product_id"), "title", "rating")
+    amounts = per_product.join(catalogue.select("product_id"), "product_id").select(
+        "product_id", F.col("revenue").alias("product_amount")
+    )
+    classes = segments.abc_classes(amounts, "product_id").select("product_id", "abc_rank")
+    scores = summary.join(segments.people_copies(people), "user_id").select(
+        "user_id", "product_id", (F.col("interest") * F.col("copies")).cast(affinity.SCORE_TYPE).alias("score")
+    )
+    partners = affinity.also_bought(scores, k=1).select("product_id", F.col("other_product_id").alias("top_partner"))
     joined = (
         catalogue.join(per_product, "product_id", "left")
         .join(classes, "product_id", "left")
@@ -179,16 +212,26 @@ GROUP BY 1, 2
 
 def run_customer_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer profiles, written as the table ``customer_profile``."""
-    result = customer_profile(tables.purchases(spark, data_dir), tables.people(spark, data_dir))
-    return tables.publish(result, "customer_profile", out_dir)
+    purchases = tables.purchases(spark, data_dir)
+    summary = buyer_product_summary(purchases).persist()
+    try:
+        result = customer_profile(purchases, tables.people(spark, data_dir), summary=summary)
+        return tables.publish(result, "customer_profile", out_dir)
+    finally:
+        summary.unpersist()
 
 
 def run_product_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Product profiles, written as the table ``product_profile``."""
-    result = product_profile(
-        tables.purchases(spark, data_dir), tables.people(spark, data_dir), tables.products(spark, data_dir)
-    )
-    return tables.publish(result, "product_profile", out_dir)
+    purchases = tables.purchases(spark, data_dir)
+    summary = buyer_product_summary(purchases).persist()
+    try:
+        result = product_profile(
+            purchases, tables.people(spark, data_dir), tables.products(spark, data_dir), summary=summary
+        )
+        return tables.publish(result, "product_profile", out_dir)
+    finally:
+        summary.unpersist()
 
 
 def run_monthly_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
