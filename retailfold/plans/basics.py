@@ -93,7 +93,8 @@ def buyer_product_titles(purchases: DataFrame, products: DataFrame, people: Data
     Purchases are cut to distinct (buyer, product) pairs before the joins.
     """
     pairs = purchases.select("user_id", "product_id").distinct()
-    joined = pairs.join(products.select(F.col("id").alias("product_id"), "title"), "product_id").join(
+    titles = tables.broadcast_if_small(products.select(F.col("id").alias("product_id"), "title"))
+    joined = pairs.join(titles, "product_id").join(
         people.select(F.col("id").alias("user_id"), "name"), "user_id"
     )
     # the extra sort keys only let range partitioning split a frequent name
@@ -262,9 +263,8 @@ SELECT tax, created_at FROM purchases WHERE tax > 4 UNION ALL SELECT tax, create
 
 def greatest_id(purchases: DataFrame, products: DataFrame, people: DataFrame) -> DataFrame:
     """Larger and smaller of product id and buyer id per joined purchase, by buyer name."""
-    known = purchases.select("user_id", "product_id").join(
-        products.select(F.col("id").alias("product_id")), "product_id"
-    )
+    catalogue = tables.broadcast_if_small(products.select(F.col("id").alias("product_id")))
+    known = purchases.select("user_id", "product_id").join(catalogue, "product_id")
     # every purchase row is kept, so a buyer with a large share of all rows is salted over several tasks
     joined = salted_join(known, people.select(F.col("id").alias("user_id"), "name"), "user_id")
     return joined.select(

@@ -86,7 +86,8 @@ def nps(purchases: DataFrame, people: DataFrame, products: DataFrame, promoter:
     see one row per pair instead of one per purchase.
     """
     pairs = purchases.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("_n"))
-    rated = products.where(F.col("rating") > 0).select(F.col("id").alias("product_id"), "rating")
+    # one row per product, broadcast when within the bound: a best-selling product is then no single join task
+    rated = tables.broadcast_if_small(products.where(F.col("rating") > 0).select(F.col("id").alias("product_id"), "rating"))
     joined = pairs.join(people_copies(people), "user_id").join(rated, "product_id")
     weight = F.col("_n") * F.col("copies")
     counts = joined.agg(

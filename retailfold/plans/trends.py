@@ -189,7 +189,7 @@ def fan_chart(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .agg(money_sum("total").alias("amount"))
         .select("product_id", month_text("_m").alias("sa_month"), "amount")
     )
-    titled = monthly.join(products.select(F.col("id").alias("product_id"), "title"), "product_id")
+    titled = monthly.join(tables.broadcast_if_small(products.select(F.col("id").alias("product_id"), "title")), "product_id")
     w = Window.partitionBy("product_id").orderBy("sa_month").rowsBetween(Window.unboundedPreceding, 0)
     base = F.first_value(F.col("amount")).over(w)
     return titled.select(
@@ -230,7 +230,8 @@ def _year_window_sales(purchases: DataFrame, products: DataFrame, year: int, key
     per_product = in_range.groupBy("product_id", month_number("created_at").alias("_m")).agg(
         F.sum("total").alias("_amount")
     ).select("product_id", month_text("_m").alias("sa_month"), "_amount")
-    known = per_product.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    catalogue = tables.broadcast_if_small(products.select(F.col("id").alias("product_id")))
+    known = per_product.join(catalogue, "product_id", "left_semi")
     return known.groupBy(*keys, "sa_month").agg(F.sum("_amount").cast(MONEY_SUM).alias("monthly"))
 
 
