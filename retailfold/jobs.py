@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "fan_chart": trends.run_fan_chart,
     "z_chart": trends.run_z_chart,
     "z_chart_by_product": trends.run_z_chart_by_product,
+    "z_chart_calendar": trends.run_z_chart_calendar,
     "monthly_rollup": trends.run_monthly_rollup,
     "monthly_cube": trends.run_monthly_cube,
     "rollup_histogram": trends.run_rollup_histogram,
@@ -142,6 +143,7 @@ DESCRIPTIONS: dict[str, str] = {
     "fan_chart": "Monthly revenue indexed to each product's first month (= 100); dashboard table",
     "z_chart": "Monthly, year-to-date and moving annual revenue for one year; dashboard table",
     "z_chart_by_product": "Z chart per product",
+    "z_chart_calendar": "Z chart over calendar months, months without sales as zero",
     "monthly_rollup": "Revenue and counts by month and product with month subtotals and a grand total",
     "monthly_cube": "Revenue and counts for every subset of month and product",
     "rollup_histogram": "Equal-width histogram of the monthly rollup totals; dashboard table",

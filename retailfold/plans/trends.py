@@ -294,6 +294,55 @@ FROM w WHERE sa_month LIKE '2017-%'
 """
 
 
+def z_chart_calendar(purchases: DataFrame, products: DataFrame, year: int = 2017) -> DataFrame:
+    """Z chart over calendar months: months without sales count as 0, so the moving
+    total always spans exactly twelve months and every month of ``year`` has a row.
+
+    The monthly totals (at most 24 rows) are joined to the 24 calendar months of
+    ``year`` and the year before; the windows then run over those 24 rows.
+    """
+    monthly = _year_window_sales(purchases, products, year, [])
+    start = F.lit(f"{year - 1}-01-01").cast("date")
+    calendar = purchases.sparkSession.range(24).select(
+        F.date_format(F.add_months(start, F.col("id").cast("int")), "yyyy-MM").alias("sa_month")
+    )
+    filled = calendar.join(monthly, "sa_month", "left").select(
+        "sa_month", F.coalesce(F.col("monthly"), F.lit(0).cast(MONEY_SUM)).alias("monthly")
+    )
+    in_year = F.col("sa_month").startswith(f"{year}-")
+    # 24 calendar months: the unpartitioned window holds 24 rows
+    w = Window.orderBy("sa_month")
+    charted = filled.select(
+        "sa_month",
+        "monthly",
+        F.sum(F.when(in_year, F.col("monthly"))).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast(MONEY_SUM).alias("cumulative"),
+        F.sum("monthly").over(w.rowsBetween(-11, 0)).cast(MONEY_SUM).alias("moving"),
+    )
+    return charted.where(in_year)
+
+
+Z_CHART_CALENDAR_SQL = """
+WITH m AS (
+  SELECT strftime(p.created_at, '%Y-%m') AS sa_month, sum(p.total) AS monthly
+  FROM purchases p JOIN products pr ON p.product_id = pr.id
+  WHERE p.created_at >= TIMESTAMP '2016-01-01' AND p.created_at < TIMESTAMP '2018-01-01'
+  GROUP BY 1
+), cal AS (
+  SELECT strftime(d, '%Y-%m') AS sa_month
+  FROM (SELECT unnest(generate_series(DATE '2016-01-01', DATE '2017-12-01', INTERVAL 1 MONTH)) AS d)
+), f AS (SELECT cal.sa_month, coalesce(m.monthly, 0) AS monthly FROM cal LEFT JOIN m USING (sa_month)),
+w AS (
+  SELECT sa_month, monthly,
+         sum(CASE WHEN sa_month LIKE '2017-%' THEN monthly END) OVER (ORDER BY sa_month ROWS UNBOUNDED PRECEDING) AS cumulative,
+         sum(monthly) OVER (ORDER BY sa_month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS moving
+  FROM f
+)
+SELECT sa_month, CAST(monthly AS DECIMAL(28,4)) AS monthly, CAST(cumulative AS DECIMAL(28,4)) AS cumulative,
+       CAST(moving AS DECIMAL(28,4)) AS moving
+FROM w WHERE sa_month LIKE '2017-%'
+"""
+
+
 def monthly_rollup(purchases: DataFrame) -> DataFrame:
     """Revenue and counts per (month, product), per month, and overall, labelled by level.
 
@@ -433,6 +482,10 @@ def run_z_chart_by_product(spark: SparkSession, data_dir: str, year: int = 2017)
     return z_chart(tables.purchases(spark, data_dir), tables.products(spark, data_dir), year, ("product_id",))
 
 
+def run_z_chart_calendar(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    return z_chart_calendar(tables.purchases(spark, data_dir), tables.products(spark, data_dir), year)
+
+
 def run_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rollup(tables.purchases(spark, data_dir))
 
