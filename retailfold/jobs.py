@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "rfm_metrics": segments.run_rfm_metrics,
     "rfm_scores": segments.run_rfm_scores,
     "rfm_scores_today": segments.run_rfm_scores_today,
+    "rfm_scores_before_as_of": segments.run_rfm_scores_before_as_of,
     "rfm_segments": segments.run_rfm_segments,
     "rfm_rank_matrix": segments.run_rfm_rank_matrix,
     "rfm_rank_matrix_by_users": segments.run_rfm_rank_matrix_by_users,
@@ -157,6 +158,7 @@ DESCRIPTIONS: dict[str, str] = {
     "rfm_metrics": "Recency, frequency and monetary value per buyer",
     "rfm_scores": "RFM scores 1-5 per buyer; written as a table",
     "rfm_scores_today": "RFM scores as of the day the job runs",
+    "rfm_scores_before_as_of": "RFM scores counting only purchases made up to the as-of date",
     "rfm_segments": "Buyers per occupied RFM score cell",
     "rfm_rank_matrix": "Five-row summary counting occupied RFM cells per rank",
     "rfm_rank_matrix_by_users": "Five-row summary counting buyers per RFM rank",

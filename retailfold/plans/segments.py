@@ -270,8 +270,18 @@ ABC_BY_PRODUCT_SQL = _abc_sql(
 AS_OF = dt.date(2020, 5, 20)
 
 
-def rfm_metrics(purchases: DataFrame, people: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Recency (days to ``as_of``), frequency (rows with a time) and monetary (spend) per buyer."""
+def rfm_metrics(
+    purchases: DataFrame, people: DataFrame, as_of: dt.date = AS_OF, only_until_as_of: bool = False
+) -> DataFrame:
+    """Recency (days to ``as_of``), frequency (rows with a time) and monetary (spend) per buyer.
+
+    By default purchases after ``as_of`` count too (recency can be negative).
+    With ``only_until_as_of`` only purchases made on or before ``as_of`` count;
+    the cut is a timestamp range, pushed into the Parquet scan.
+    """
+    if only_until_as_of:
+        end = F.lit(f"{as_of + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+        purchases = purchases.where(F.col("created_at") < end)
     per_user = purchases.groupBy("user_id").agg(
         F.max(calendar_date("created_at")).alias("recent_date"),
         F.count("created_at").alias("_rows"),
@@ -344,6 +354,11 @@ SELECT *,
 FROM ({RFM_METRICS_SQL})
 """
 
+RFM_SCORES_BEFORE_AS_OF_SQL = RFM_SCORES_SQL.replace(
+    "FROM purchases p JOIN people pe ON p.user_id = pe.id",
+    "FROM purchases p JOIN people pe ON p.user_id = pe.id WHERE p.created_at < TIMESTAMP '2020-05-21 00:00:00'",
+)
+
 RFM_SEGMENTS_SQL = f"""
 SELECT CAST(r + f + m AS INTEGER) AS total, r, f, m, count(*) AS n FROM ({RFM_SCORES_SQL}) GROUP BY r, f, m
 """
@@ -431,6 +446,11 @@ def run_rfm_rank_matrix_by_users(spark: SparkSession, data_dir: str) -> DataFram
     return rfm_rank_matrix(rfm_scores(rfm_metrics(*_pp(spark, data_dir))), "users")
 
 
+def run_rfm_scores_before_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM scores as of 2020-05-20 counting only purchases made up to that day."""
+    return rfm_scores(rfm_metrics(*_pp(spark, data_dir), only_until_as_of=True))
+
+
 def run_rfm_scores_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores as of the UTC calendar date on which the job starts."""
     today = dt.datetime.now(dt.timezone.utc).date()

@@ -115,3 +115,11 @@ def test_rfm_matrix_by_users_sums_to_buyers(data):
         assert sum(getattr(r, dim) for r in matrix) == n
     cells = segments.rfm_segments(scores)
     assert cells.agg(F.sum("n")).first()[0] == n
+
+
+def test_rfm_before_as_of_never_has_negative_recency(data):
+    purchases, people, _, _ = data
+    scores = segments.rfm_scores(segments.rfm_metrics(purchases, people, only_until_as_of=True))
+    assert scores.where("recency < 0").count() == 0
+    everything = segments.rfm_scores(segments.rfm_metrics(purchases, people))
+    assert everything.where("recency < 0").count() > 0  # the default keeps later purchases
