@@ -4,8 +4,9 @@ A sort-merge join sends all rows of one key to one task. When one buyer holds
 a third of all purchases, that task holds a third of the data. The join below
 finds such hot keys first (a grouped count with a map-side stage) and spreads
 their rows over several salts by a hash of the row; the dimension rows of a
-hot key are repeated once per salt, other keys keep a single salt. The
-result equals the plain join.
+hot key are repeated once per salt, other keys keep a single salt. A
+dimension small enough to broadcast (checked by counting it) is broadcast
+instead, which never moves the large side. The result equals the plain join.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailfold.sources.tables import BROADCAST_MAX_ROWS
+
 
 def hot_keys(df: DataFrame, key: str, max_rows_per_task: int) -> DataFrame:
     """``key, _k``: keys with more than ``max_rows_per_task`` rows and the number of salts each needs.
@@ -36,15 +39,21 @@ def salted_join(
     how: str = "inner",
     max_rows_per_task: int = 5_000_000,
     row_cols: Sequence[str] | None = None,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys of ``large`` split over several tasks.
 
-    ``how`` is ``"inner"`` or ``"left"`` (rows of ``large`` are kept). The salt
-    of a row is a hash of ``row_cols`` (default: all columns of ``large``), so
-    it is the same when a task is retried.
+    When ``small`` has at most ``max_broadcast_rows`` rows (counted first) it
+    is broadcast instead; otherwise hot keys are salted. ``how`` is
+    ``"inner"`` or ``"left"`` (rows of ``large`` are kept). The salt of a row is
+    a hash of ``row_cols`` (default: all columns of ``large``), so it is the
+    same when a task is retried.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        # a broadcast join never moves the large side, so its hot keys cost nothing extra
+        return large.join(F.broadcast(small), key, how)
     hot = F.broadcast(hot_keys(large, key, max_rows_per_task))
     cols = list(row_cols or large.columns)
     salted_large = large.join(hot, key, "left").withColumn(

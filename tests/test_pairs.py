@@ -82,6 +82,8 @@ def test_salted_join_equals_plain_join(spark):
     large = spark.createDataFrame([(i, 1 if i % 5 else (i % 4) + 1) for i in range(200)] + [(999, None)], "id long, k long")
     small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c"), (None, "n")], "k long, v string")
     for how in ("inner", "left"):
-        got = sorted(salted_join(large, small, "k", how=how, max_rows_per_task=7).collect(), key=str)
         want = sorted(large.join(small, "k", how).collect(), key=str)
-        assert got == want, how
+        # max_broadcast_rows=0 forces the salted path; the default broadcasts the small side
+        salted = salted_join(large, small, "k", how=how, max_rows_per_task=7, max_broadcast_rows=0)
+        assert sorted(salted.collect(), key=str) == want, how
+        assert sorted(salted_join(large, small, "k", how=how).collect(), key=str) == want, how
