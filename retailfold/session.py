@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 #   partitions before coalescing, a 1 GB sample only a handful after it.
 # * Scan splits of 256 MB keep Parquet tasks large enough to amortise
 #   scheduling but small enough to fit executor memory.
+# * Checkpoints written by the jobs (banded orderings, reduced pair inputs)
+#   are removed by Spark's cleaner once nothing references them, so the shared
+#   checkpoint folder does not grow run after run.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +26,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

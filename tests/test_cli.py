@@ -13,7 +13,7 @@ from retailfold.session import DEFAULTS
 @pytest.fixture()
 def restored_conf(spark):
     """The command line applies its defaults to the running session; put the test settings back after."""
-    keys = [*DEFAULTS, "spark.retailfold.output.dir"]
+    keys = [k for k in [*DEFAULTS, "spark.retailfold.output.dir"] if spark.conf.isModifiable(k) or k.startswith("spark.retailfold.")]
     saved = {k: spark.conf.get(k, None) for k in keys}
     yield
     for key, value in saved.items():
