@@ -6,21 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailfold.sources.tables import materialize
 
 
-def in_blocks(rows: DataFrame, key: str, salt: str, most: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, salt: str, most: int, items: Column | int = 1) -> DataFrame:
     """Split groups of more than ``most`` rows so that every pair of a group's rows still meets in one block.
 
     A group of n parts becomes the blocks (i, j) with i <= j; a row of part i goes to every block that
     names i. Adds ``block`` (a long naming the block across all groups) and ``part``. Rows of one part
     are to be compared with each other only in the block (i, i), which is where ``part`` is -1.
-    Groups of one row have no pairs and are dropped.
+    Groups of a single item have no pairs and are dropped; ``items`` counts those of a row.
     """
-    sizes = rows.groupBy(key).count().where("count > 1").select(F.col(key).alias("_key"), F.ceil(F.col("count") / most).cast("int").alias("_parts"))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("count"), F.sum(items if isinstance(items, Column) else F.lit(items)).alias("items")).where("items > 1").select(F.col(key).alias("_key"), F.ceil(F.col("count") / most).cast("int").alias("_parts"))
     split = rows.join(sizes, F.col(key) == F.col("_key")).withColumn("_own", F.pmod(F.xxhash64(salt, F.lit(7)), F.col("_parts")).cast("int"))
     split = split.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     block = F.xxhash64("_key", F.least("_own", "_other"), F.greatest("_own", "_other"))
