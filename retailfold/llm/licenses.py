@@ -44,7 +44,7 @@ EQUIVALENTS = {
 MARKER = r"(?i)licen[sc]|permission|public domain|redistribution"
 
 _COPYRIGHT_LINE = r"(?m)^\W*(copyright\b\W*(\(c\)|©|<|\[|\d{4}|by\b)|\(c\)\W*\d|©).*$|^\W*all rights reserved\W*$"
-_TITLE_LINE = r"\A\s*(the )?(mit|isc|bsd [23]-clause( \W?\w+\W?)?) licen[sc]e( \(\w+\))?\s*\n"
+_TITLE_LINE = r"\A\s*(the\s+)?(mit|isc|bsd\s+[23]-clause(\s+\W?\w+\W?)?)\s+licen[sc]e(\s+\(\w+\))?\s*\n"
 
 
 def known_licenses() -> list[tuple[str, str]]:

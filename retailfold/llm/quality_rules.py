@@ -94,7 +94,7 @@ def train(docs: DataFrame, labels: DataFrame, most_per_class: int = TRAIN_PER_CL
         yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()], pa.binary())], names=["model"])
 
     rows = sample.mapInArrow(run, "model binary").collect()
-    return np.frombuffer(rows[0]["model"], np.float32)
+    return np.frombuffer(rows[0]["model"], np.float32) if rows else fit([], np.zeros(0), share)
 
 
 def apply_quality_rules(docs: DataFrame, model: np.ndarray) -> DataFrame:
