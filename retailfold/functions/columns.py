@@ -74,6 +74,11 @@ SOURCE_CHANNELS: dict[str, tuple[str, ...]] = {
 }
 
 
+def strip_space(c: str | Column) -> Column:
+    """Text without leading and trailing white space of any kind, tabs and full-width spaces included."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def canonical_source(c: str | Column = "source", channels: dict[str, Sequence[str]] | None = None) -> Column:
     """Unify spellings of an acquisition channel.
 
@@ -82,7 +87,7 @@ def canonical_source(c: str | Column = "source", channels: dict[str, Sequence[st
     stays as the trimmed text.
     """
     channels = SOURCE_CHANNELS if channels is None else channels
-    trimmed = F.trim(col(c))
+    trimmed = strip_space(c)
     key = F.lower(trimmed)
     expr = F.when(trimmed.isNull() | (trimmed == ""), F.lit(None).cast("string"))
     for name, aliases in channels.items():

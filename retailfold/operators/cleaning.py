@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailfold.functions.columns import canonical_source, missing_reason
+from retailfold.functions.columns import canonical_source, missing_reason, strip_space
 from retailfold.operators.joins import salted_join
 
 REQUIRED_PURCHASE_COLUMNS = ("user_id", "product_id", "created_at")
@@ -102,7 +102,7 @@ def clean_people(df: DataFrame) -> DataFrame:
     """
     return df.dropDuplicates(["id"]).select(
         "id",
-        F.trim(F.col("name")).alias("name"),
+        strip_space("name").alias("name"),
         canonical_source("source").alias("source_clean"),
     )
 

@@ -196,13 +196,15 @@ def abc_classes(amounts: DataFrame, key: str, cuts: tuple[float, float] = (70, 9
     cumulative = running.select("product_amount", "_cum")
     grand = running.agg(F.sum("_tied")).scalar()
     joined = amounts.join(cumulative, "product_amount", "left")
-    scaled = F.col("_cum") * F.lit(100)
+    # shares of a negative total are compared with both sides negated; a zero total has no shares
+    scaled = F.when(grand < 0, -F.col("_cum")).otherwise(F.col("_cum")) * F.lit(100)
+    whole = F.abs(grand)
     a_cut, b_cut = cuts
     rank = (
-        F.when(F.col("_cum").isNull(), F.lit(None).cast("string"))
-        .when((scaled >= 0) & (scaled <= grand * F.lit(a_cut)), F.lit("A"))
-        .when((scaled > grand * F.lit(a_cut)) & (scaled <= grand * F.lit(b_cut)), F.lit("B"))
-        .when((scaled > grand * F.lit(b_cut)) & (scaled <= grand * F.lit(101)), F.lit("C"))
+        F.when(F.col("_cum").isNull() | (whole == 0), F.lit(None).cast("string"))
+        .when((scaled >= 0) & (scaled <= whole * F.lit(a_cut)), F.lit("A"))
+        .when((scaled > whole * F.lit(a_cut)) & (scaled <= whole * F.lit(b_cut)), F.lit("B"))
+        .when((scaled > whole * F.lit(b_cut)) & (scaled <= whole * F.lit(101)), F.lit("C"))
     )
     return joined.select(
         key,
@@ -246,12 +248,12 @@ c AS (
 SELECT {key}, CAST(product_amount AS DECIMAL(28,4)) AS product_amount,
        100.0 * CAST(product_amount AS DOUBLE) / (SELECT CAST(t AS DOUBLE) FROM tot) AS composition_ratio,
        100.0 * CAST(cum AS DOUBLE) / (SELECT CAST(t AS DOUBLE) FROM tot) AS cumulative_ratio,
-       CASE WHEN cum IS NULL THEN NULL
-            WHEN cum * 100 >= 0 AND cum * 100 <= (SELECT t FROM tot) * 70 THEN 'A'
-            WHEN cum * 100 > (SELECT t FROM tot) * 70 AND cum * 100 <= (SELECT t FROM tot) * 90 THEN 'B'
-            WHEN cum * 100 > (SELECT t FROM tot) * 90 AND cum * 100 <= (SELECT t FROM tot) * 101 THEN 'C'
+       CASE WHEN cum IS NULL OR (SELECT t FROM tot) = 0 THEN NULL
+            WHEN signed * 100 >= 0 AND signed * 100 <= (SELECT abs(t) FROM tot) * 70 THEN 'A'
+            WHEN signed * 100 > (SELECT abs(t) FROM tot) * 70 AND signed * 100 <= (SELECT abs(t) FROM tot) * 90 THEN 'B'
+            WHEN signed * 100 > (SELECT abs(t) FROM tot) * 90 AND signed * 100 <= (SELECT abs(t) FROM tot) * 101 THEN 'C'
        END AS abc_rank
-FROM c
+FROM (SELECT *, CASE WHEN (SELECT t FROM tot) < 0 THEN -cum ELSE cum END AS signed FROM c)
 """
 
 

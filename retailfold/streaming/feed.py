@@ -195,12 +195,15 @@ def quality_rates_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, source_dir: str, table: str = "purchases", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream: Parquet files named ``<table>.parquet`` or ``<table>*.parquet``
-    arriving in ``source_dir``, read with the declared schema."""
-    reader = spark.readStream.schema(PURCHASES).option("pathGlobFilter", f"{table}*.parquet")
+    """The raw feed as a stream: everything named ``<table>*.parquet`` that arrives in ``source_dir``,
+    single files as well as folders of part files, read with the declared schema.
+
+    Files count however old they are: by default the source skips those dated a week before the newest.
+    """
+    reader = spark.readStream.schema(PURCHASES).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, f"{table}*.parquet"))
 
 
 def run_stream(
@@ -254,7 +257,7 @@ def incremental_load(spark: SparkSession, purchases: DataFrame, base: str) -> in
     else:
         last = runs.agg(F.max("seq").alias("seq"), F.max("max_loaded_at").alias("at")).first()
         seq, since = int(last["seq"]) + 1, last["at"]
-    new = purchases if since is None else purchases.where(F.col("loaded_at") > F.lit(since))
+    new = purchases if since is None else purchases.where(F.col("loaded_at") > F.lit(str(since)).cast("timestamp_ntz"))
     new = new.persist()
     try:
         top = new.agg(F.max("loaded_at")).first()[0]

@@ -94,3 +94,16 @@ def test_incremental_runs(spark):
     assert_same_rows(feed.kept_purchases(spark, base), CLEAN_PURCHASES_SQL, data_dir)
     ids = feed.kept_purchases(spark, base).groupBy("id").count().where("count > 1").count()
     assert ids == 0
+
+
+def test_stream_reads_folder_tables_and_old_files(spark, sf0001, scratch_dir):
+    """Part files in a folder are streamed, also when their dates lie far apart."""
+    landing = os.path.join(scratch_dir, "folder-feed")
+    feed_rows = tables.purchases(spark, sf0001)
+    feed_rows.repartition(3).write.parquet(os.path.join(landing, "purchases.parquet"))
+    parts = [f for f in os.scandir(os.path.join(landing, "purchases.parquet")) if f.name.endswith(".parquet")]
+    os.utime(parts[0].path, (0, 86400))
+    base = os.path.join(scratch_dir, "folder-feed-tables")
+    feed.run_stream(spark, landing, base, max_files_per_trigger=1)
+    expected = feed_rows.where("user_id is not null and product_id is not null and created_at is not null").select("id").distinct().count()
+    assert feed.kept_purchases(spark, base).count() == expected

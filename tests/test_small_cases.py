@@ -242,3 +242,23 @@ def test_most_frequent_buyer_ties_and_nulls(spark):
     assert per == {1: 3, 2: None}
     (none,) = basics.most_frequent_buyer(frame(spark, rows[2:])).collect()
     assert none.mode_user_id is None
+
+
+def test_abc_with_negative_and_zero_totals(spark):
+    one = spark.createDataFrame([("a", -5)], "k string, amount int").select("k", F.col("amount").cast("decimal(28,4)").alias("product_amount"))
+    assert segments.abc_classes(one, "k").first()["abc_rank"] == "C"
+    none = spark.createDataFrame([("a", -5), ("b", 5)], "k string, amount int").select("k", F.col("amount").cast("decimal(28,4)").alias("product_amount"))
+    assert [r["abc_rank"] for r in segments.abc_classes(none, "k").collect()] == [None, None]
+
+
+def test_equal_cosines_rank_by_id(spark):
+    """Products 2 and 3 point the same way at different lengths, so they tie for product 1."""
+    rows = [(1, 1, "0.7"), (2, 1, "0.5"), (1, 3, "0.5"), (2, 3, "1.0"), (1, 2, "1.5"), (2, 2, "3.0")]
+    scores = spark.createDataFrame(rows, "user_id long, product_id long, s string").select("user_id", "product_id", F.col("s").cast(affinity.SCORE_TYPE).alias("score"))
+    ranked = {(r["product_id"], r["other_product_id"]): r["rank"] for r in affinity.also_bought(scores).collect()}
+    assert ranked[1, 2] == 1 and ranked[1, 3] == 2
+
+
+def test_white_space_of_any_kind_is_stripped(spark):
+    frame = spark.createDataFrame([("\tfb\u3000",)], "source string")
+    assert frame.select(canonical_source("source")).first()[0] == "Facebook"
