@@ -28,74 +28,24 @@ SEQUENCE = 1024
 SHARD_ROWS = 512
 #: Saturation and length weight of BM25.
 K1, B = 1.2, 0.75
-#: Words whose tokens a worker remembers.
-KNOWN_WORDS = 400_000
 #: The id that ends every document.
 END_ID = 0
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters that the vocabulary's pattern takes as white space, besides the space.
-OTHER_SPACES = [*"\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680", *map(chr, range(0x2000, 0x200B)), *"\u2028\u2029\u202f\u205f\u3000"]
-
-
-def token_bytes(token: str) -> bytes:
-    """The bytes that a byte-level vocabulary entry spells: printable characters stand for themselves, others for the bytes that are not printable, in order."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    table = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    return bytes(table[c] for c in token)
 
 
 def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """Ranks and special tokens of a byte-level BPE tokenizer file."""
+    """Ranks and special tokens of a byte-level BPE tokenizer file.
+
+    Its entries spell printable bytes as themselves and the others, in order, as characters from 256 on.
+    """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spelt = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
-    return {token_bytes(t): i for t, i in content["model"]["vocab"].items() if t not in special}, special
-
-
-class Encoder:
-    """Encodes whole texts, remembering the ids of words that it has met."""
-
-    def __init__(self, ranks: dict[bytes, int], special: dict[str, int], kind: type) -> None:
-        self.encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.special, self.kind, self.words = special, kind, {}
-        self.spaced = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)
-        self.spaced[[i for token, i in ranks.items() if token[:1] == b" "]] = True
-        self.end = np.array([END_ID], kind).tobytes()
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), self.kind)
-
-    def is_plain(self, text: str) -> bool:
-        """Whether every space stands between two other characters and no special token occurs.
-
-        Such a space always starts a new piece, so the words around it can be encoded alone.
-        """
-        if "  " in text or text[:1] == " " or text[-1:] == " " or any(t in text for t in self.special):
-            return False
-        return not any(c in text and (c + " " in text or " " + c in text) for c in OTHER_SPACES)
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words, each after a space, in one go: only the first token of each begins with a space."""
-        if words:
-            ids = np.array(self.encoding.encode_ordinary(" " + " ".join(words)), self.kind)
-            cuts = (np.flatnonzero(self.spaced[ids]) * ids.itemsize).tolist() + [ids.nbytes]
-            data = ids.tobytes()
-            self.words.update(zip(words, [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text, with ``END_ID`` at its end."""
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-        split = [text.split(" ") if self.is_plain(text) else [text] for text in texts]
-        new: set[str] = set()
-        for words in split:
-            new.update(words[1:])
-        self.learn(list(new.difference(self.words)))
-        known = self.words.__getitem__
-        return [np.frombuffer(b"".join([self.ids(words[0]).tobytes(), *map(known, words[1:]), self.end]), self.kind) for words in split]
+    return {bytes(spelt[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}, special
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -200,12 +150,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole sequences of single documents, and each document's rest, which has no sequence yet."""
-        encoder = Encoder(*vocabulary.value, kind)
+        ranks, special = vocabulary.value
+        encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         sequence = TaskContext.get().partitionId() << 38
         for batch in batches:
             for part in row_blocks(batch, "text", 1 << 20):
                 rows, rests = [], []
-                for number, ids in zip(part.column("doc_id").to_pylist(), encoder.encode([x or "" for x in part.column("text").to_pylist()]), strict=True):
+                for number, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
+                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype(kind)
                     for at in range(0, len(ids), SEQUENCE):
                         piece = ids[at : at + SEQUENCE]
                         whole = len(piece) == SEQUENCE
