@@ -28,6 +28,8 @@ KEEP = 0.8
 SWEEPS = 12
 #: Sweeps between two writes of the cells, which keep plans short.
 SWEEPS_PER_WRITE = 4
+#: Cells raked by one task. Up to one task's worth, raking needs no exchange at all.
+CELLS_PER_TASK = 1_000_000
 #: Cell tables of at most so many rows (a few megabytes) are broadcast to the documents.
 BROADCAST_CELLS = 50_000
 
@@ -89,7 +91,8 @@ def rake(cells: DataFrame, columns: list[str], temperature: float = TEMPERATURE,
     ``targets`` may give a column's shares by level (as text; null is the empty text); other columns
     get tempered ones. Levels without a target get weight 0. Weights keep the total of tokens.
     """
-    total = float(cells.agg(F.sum("tokens")).first()[0])
+    n_cells, total = cells.agg(F.count("*"), F.sum("tokens").cast("double")).first()
+    cells = materialize(cells.coalesce(-(-n_cells // CELLS_PER_TASK)))
     cells = cells.withColumns({f"_{c}": target_share(cells, c, total, temperature, (targets or {}).get(c)) for c in columns}).withColumn("weight", F.lit(1.0))
     for sweep in range(1, SWEEPS + 1):
         for c in columns:
