@@ -223,6 +223,11 @@ def test_load_fails_on_schema_mismatch_and_keeps_old_tables(spark):
     hygiene.load_typed_tables(spark, good_in, out)
     assert hygiene.current_load(spark, out) > first
     assert hygiene.read_loaded_table(spark, out, "people").count() == 1
+    # by its name too, a table holds the last complete load alone
+    assert spark.table("typed.purchases").count() == 1
+    with pytest.raises(Exception):
+        hygiene.load_typed_tables(spark, bad_in, out)
+    assert spark.table("typed.purchases").collect() == sample.collect()
 
 
 def test_preview_rows_are_input_rows(spark):
