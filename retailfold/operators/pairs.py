@@ -6,11 +6,11 @@ self-join of the ``(group, item, weight)`` table on the group, followed by an
 aggregate on the item pair.
 
 Skew: a group with ``m`` items produces ``m * m`` pairs, and a plain join puts
-all of them in one task. Groups with more than ``chunk`` items are salted: the
-left side's rows of such a group are spread over ``k = ceil(m / chunk)`` salts
-by item hash, and the right side's rows are repeated once per salt, so the
-pairs of one hot group are built by ``k`` tasks instead of one. Ordinary groups
-keep ``k = 1`` and are not repeated.
+all of them in one task. Groups with more than ``chunk`` items are cut into
+``k = ceil(m / chunk)`` parts by hash on both sides. Every part of the left meets
+every part of the right in a cell of its own, so the pairs of one hot group are
+built in ``k * k`` cells of about ``chunk * chunk`` pairs, spread over the tasks.
+Ordinary groups keep ``k = 1`` and are not repeated.
 """
 
 from __future__ import annotations
@@ -19,7 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailfold.operators.ordering import banded_row_number
-from retailfold.sources.tables import BROADCAST_MAX_ROWS
+from retailfold.sources.tables import broadcast_if_small
+
+
+def join_in_cells(left: DataFrame, right: DataFrame, group: list[str], tasks: int) -> DataFrame:
+    """Inner join on ``group``, its hot groups cut on both sides, in ``tasks`` tasks.
+
+    Both sides carry ``_k``, the number of parts of the row's group, and ``_h``, a hash that puts the
+    row into one of them. Both are partitioned by the join's own keys, so no further shuffle follows.
+    """
+    part = F.pmod(F.col("_h"), F.col("_k")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+    cell = [*group, "_i", "_j"]
+    a = left.withColumn("_i", part).withColumn("_j", every).drop("_h", "_k").repartition(tasks, *cell)
+    b = right.withColumn("_j", part).withColumn("_i", every).drop("_h", "_k").repartition(tasks, *cell)
+    return a.join(b, cell).drop("_i", "_j")
 
 
 def salted_self_pairs(
@@ -41,24 +55,22 @@ def salted_self_pairs(
     sized = df.join(salts, group)
 
     # The work is the number of pairs, not the input size: a small reduced
-    # table can explode into many pairs. Spread the left side so each task
-    # builds about ``pairs_per_task`` pairs, whatever partitioning the input had.
+    # table can explode into many pairs. Size the join so each task builds
+    # about ``pairs_per_task`` pairs, whatever partitioning the input had.
     total_pairs = sizes.agg(F.sum(F.col("_m") * F.col("_m"))).first()[0] or 0
     floor = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(floor, -(-total_pairs // pairs_per_task))
-    left = sized.repartition(tasks, group, item).select(
-        F.col(group),
-        F.col(item).alias("item_a"),
-        *[F.col(v).alias(f"{v}_a") for v in value_cols],
-        F.pmod(F.xxhash64(F.col(item)), F.col("_k")).cast("int").alias("_salt"),
-    )
-    right = sized.select(
-        F.col(group),
-        F.col(item).alias("item_b"),
-        *[F.col(v).alias(f"{v}_b") for v in value_cols],
-        F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_salt"),
+    left, right = (
+        sized.select(
+            group,
+            F.col(item).alias(f"item_{side}"),
+            *[F.col(v).alias(f"{v}_{side}") for v in value_cols],
+            F.xxhash64(item).alias("_h"),
+            "_k",
+        )
+        for side in "ab"
     )
-    return left.join(right, [group, "_salt"]).drop("_salt")
+    return join_in_cells(left, right, [group], tasks)
 
 
 def co_occurrence(
@@ -137,10 +149,7 @@ def all_ordered_pairs(
         F.col(item).alias("item_a"),
         F.explode(F.sequence(F.lit(1).cast("long"), upper)).alias("_idx"),
     )
-    lookup = numbered.select(F.col("_idx"), F.col(item).alias("item_b"))
-    if n <= BROADCAST_MAX_ROWS:
-        # n is counted exactly above, so the lookup's size is known before it is broadcast
-        lookup = F.broadcast(lookup)
+    lookup = broadcast_if_small(numbered.select(F.col("_idx"), F.col(item).alias("item_b")))
     pairs = expanded.join(lookup, "_idx").drop("_idx")
     if not include_self:
         pairs = pairs.where(~F.col("item_a").eqNullSafe(F.col("item_b")))

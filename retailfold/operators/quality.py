@@ -68,10 +68,16 @@ def quality_report(
 ) -> DataFrame:
     """Several rates from one scan, plus an optional uniqueness flag for ``unique_key``.
 
-    The rates are computed in a single aggregate. The uniqueness flag needs the
-    id shuffle; it is a scalar subquery evaluated once and used as a constant.
+    With a key, rows are counted per key value first; the rates and the flag are sums over those counts.
     """
-    extra = []
-    if unique_key is not None:
-        extra.append(is_unique(df, [unique_key]).scalar().alias(f"{unique_key}_unique"))
-    return df.agg(F.count(F.lit(1)).alias("rows"), *[_share(p).alias(name) for name, p in rates.items()]).select("*", *extra)
+    if unique_key is None:
+        return df.agg(F.count(F.lit(1)).alias("rows"), *[_share(p).alias(name) for name, p in rates.items()])
+    counts = df.groupBy(unique_key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.coalesce(p, F.lit(False))).alias(f"_{name}") for name, p in rates.items()]
+    )
+    rows = F.sum("_rows").cast("double")
+    return counts.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+        *[F.try_divide(F.sum(f"_{name}").cast("double"), rows).alias(name) for name in rates],
+        F.coalesce(F.max("_rows") <= 1, F.lit(True)).alias(f"{unique_key}_unique"),
+    )

@@ -112,21 +112,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Largest row count a per-product side table may have to be broadcast. Above it
-# the join is left to the planner (sort-merge or adaptive broadcast).
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size a side table may have to be broadcast. Above it the join is left
+# to the planner (sort-merge or adaptive broadcast).
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def size_in_bytes(df: DataFrame) -> int:
+    """Measured size of the rows: the bytes of every text and 16 for each row and other value."""
+    row = F.lit(16).cast("long")
+    for field in df.schema.fields:
+        row = row + F.lit(16)
+        if isinstance(field.dataType, T.StringType):
+            row = row + F.coalesce(F.octet_length(field.name), F.lit(0))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows take at most ``max_bytes``, else unchanged.
 
     For small side tables derived from checkpoints or aggregates, whose size
-    the planner cannot estimate before running them. The count stops reading
-    once it passes the bound.
+    the planner cannot estimate before running them.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df
 
 
 def output_dir(spark: SparkSession) -> str:

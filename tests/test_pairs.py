@@ -4,6 +4,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailfold.operators.pairs import all_ordered_pairs, co_occurrence
 
@@ -83,7 +84,24 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (3, "c"), (None, "n")], "k long, v string")
     for how in ("inner", "left"):
         want = sorted(large.join(small, "k", how).collect(), key=str)
-        # max_broadcast_rows=0 forces the salted path; the default broadcasts the small side
-        salted = salted_join(large, small, "k", how=how, max_rows_per_task=7, max_broadcast_rows=0)
+        # max_broadcast_bytes=-1 forces the salted path; the default broadcasts the small side
+        salted = salted_join(large, small, "k", how=how, max_rows_per_task=7, max_broadcast_bytes=-1)
         assert sorted(salted.collect(), key=str) == want, how
         assert sorted(salted_join(large, small, "k", how=how).collect(), key=str) == want, how
+
+
+def test_rows_without_a_key_are_spread(spark):
+    from retailfold.operators.joins import salted_join
+
+    large = spark.range(4000).select("id", F.when(F.col("id") < 10, F.col("id")).alias("k"))
+    small = spark.range(10).select(F.col("id").alias("k"), F.lit("v").alias("v"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = salted_join(large, small, "k", how="left", max_broadcast_bytes=-1)
+        tasks = joined.where("k IS NULL").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(t["count"] for t in tasks) == 3990 and max(t["count"] for t in tasks) < 1000
