@@ -46,33 +46,33 @@ RUNS = "_runs"
 
 
 # Id tables are partitioned by id block. Purchase ids rise with purchase time
-# and rows arrive at most a few months late, so one slice touches few blocks
-# and its lookup of earlier slices reads only those blocks, not all history.
+# and rows arrive at most a few months late, so one slice touches a short range
+# of blocks and its lookup of earlier slices reads only that range.
 ID_BLOCK_SIZE = 1 << 20
-MAX_PRUNED_BLOCKS = 10_000
 
 
 def _id_block(c: str = "id"):
     return F.floor(F.col(c) / F.lit(ID_BLOCK_SIZE)).cast("long")
 
 
-def _history(spark: SparkSession, base: str, name: str, before: int, blocks: list[int] | None = None) -> DataFrame | None:
-    """Rows written by slices numbered below ``before`` (in ``blocks`` if given); None when nothing was written yet."""
+def _history(spark: SparkSession, base: str, name: str, before: int, blocks: tuple[int, int]) -> DataFrame | None:
+    """Rows of slices numbered below ``before``, from the first to the last of ``blocks``; None when nothing was written yet."""
     path = os.path.join(base, name)
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
     df = df.where(F.col("seq") < before)
-    if blocks is not None and "id_block" in df.columns:
-        df = df.where(F.col("id_block").isin(blocks))
-    return df
+    # slices without rows leave no block folders
+    return df.where(F.col("id_block").between(*blocks)) if "id_block" in df.columns else df
 
 
 def _write(df: DataFrame, base: str, name: str, seq: int, by_id_block: bool = False) -> None:
     target = os.path.join(base, name, f"seq={seq}")
     if by_id_block:
-        df.withColumn("id_block", _id_block()).write.mode("overwrite").partitionBy("id_block").parquet(target)
+        # in ranges of ids every task holds few blocks, so it writes few files
+        ranged = df.repartitionByRange("id").withColumn("id_block", _id_block())
+        ranged.write.mode("overwrite").partitionBy("id_block").parquet(target)
     else:
         df.write.mode("overwrite").parquet(target)
 
@@ -91,9 +91,7 @@ def merge_slice(batch: DataFrame, seq: int, base: str) -> None:
         good, bad = split_purchases(batch)
         _write(bad, base, QUARANTINE, seq)
 
-        # the id blocks this slice touches: a short list, since ids follow purchase time
-        touched = batch.select(_id_block().alias("b")).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
-        blocks = [r.b for r in touched] if len(touched) <= MAX_PRUNED_BLOCKS else None
+        blocks = tuple(batch.agg(F.min(_id_block()), F.max(_id_block())).first())
 
         first_seen = batch.groupBy("id").agg(F.min("loaded_at").alias("first_loaded_at"))
         seen_before = _history(spark, base, IDS, seq, blocks)
@@ -258,17 +256,13 @@ def incremental_load(spark: SparkSession, purchases: DataFrame, base: str) -> in
         last = runs.agg(F.max("seq").alias("seq"), F.max("max_loaded_at").alias("at")).first()
         seq, since = int(last["seq"]) + 1, last["at"]
     new = purchases if since is None else purchases.where(F.col("loaded_at") > F.lit(str(since)).cast("timestamp_ntz"))
-    new = new.persist()
-    try:
-        top = new.agg(F.max("loaded_at")).first()[0]
-        if top is None:
-            return None
-        merge_slice(new, seq, base)
-        log = spark.createDataFrame([(top,)], "max_loaded_at timestamp_ntz")
-        _write(log, base, RUNS, seq)
-        return seq
-    finally:
-        new.unpersist()
+    top = new.agg(F.max("loaded_at")).first()[0]
+    if top is None:
+        return None
+    merge_slice(new, seq, base)
+    log = spark.createDataFrame([(top,)], "max_loaded_at timestamp_ntz")
+    _write(log, base, RUNS, seq)
+    return seq
 
 
 # ---------------------------------------------------------------- runners

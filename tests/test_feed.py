@@ -10,6 +10,7 @@ from oracle import assert_same_rows
 from conftest import data_root
 from retailfold.plans.hygiene import CLEAN_PURCHASES_SQL
 from retailfold.sources import tables
+from retailfold.sources.schemas import PURCHASES
 from retailfold.streaming import feed
 
 
@@ -107,3 +108,18 @@ def test_stream_reads_folder_tables_and_old_files(spark, sf0001, scratch_dir):
     feed.run_stream(spark, landing, base, max_files_per_trigger=1)
     expected = feed_rows.where("user_id is not null and product_id is not null and created_at is not null").select("id").distinct().count()
     assert feed.kept_purchases(spark, base).count() == expected
+
+
+def test_slices_write_few_files(spark):
+    """Ids over many blocks: about one file for each block and task, not one for each pair of them."""
+    base = tempfile.mkdtemp(prefix="retailfold-files-")
+    blocks = 40
+    now = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
+    ids = spark.range(blocks * 50).select((F.col("id") * (feed.ID_BLOCK_SIZE // 50)).alias("id"))
+    values = {"id": F.col("id"), "created_at": now, "loaded_at": now}
+    batch = ids.select(*[values.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in PURCHASES.fields])
+    feed.merge_slice(batch, 0, base)
+    files = spark.read.parquet(os.path.join(base, feed.KEPT)).inputFiles()
+    assert blocks <= len(files) <= blocks + 8
+    feed.merge_slice(batch, 1, base)
+    assert feed.kept_purchases(spark, base).count() == blocks * 50
