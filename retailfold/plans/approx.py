@@ -3,7 +3,7 @@
 Exact quantiles need every value of a group in one place, and exact distinct
 counts need every distinct value; both grow with the data. The sketches used
 here (Spark's ``percentile_approx``, a Greenwald-Khanna summary, and
-``approx_count_distinct``, HyperLogLog++) have fixed-size buffers that are
+``hll_sketch_agg``, HyperLogLog) have buffers of bounded size that are
 merged map-side, so a product holding a tenth of all purchases costs no more
 memory than any other.
 """
@@ -18,8 +18,8 @@ from retailfold.sources import tables
 
 # percentile_approx accuracy: the rank error is at most n / accuracy
 QUANTILE_ACCURACY = 10_000
-# relative standard deviation of the distinct-count sketch
-DISTINCT_RSD = 0.01
+# the distinct-count sketch has 2**14 registers: a standard error below 1%, and near exact counts for small groups
+DISTINCT_LOG2_REGISTERS = 14
 
 
 def approx_total_quartiles(purchases: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -34,10 +34,11 @@ def approx_total_quartiles(purchases: DataFrame, accuracy: int = QUANTILE_ACCURA
     )
 
 
-def approx_distinct_buyers(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_buyers(purchases: DataFrame, log2_registers: int = DISTINCT_LOG2_REGISTERS) -> DataFrame:
     """Per product, an estimate of the number of distinct known buyers."""
     rows = purchases.where(F.col("product_id").isNotNull())
-    return rows.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("buyers"))
+    sketch = F.hll_sketch_agg("user_id", log2_registers)
+    return rows.groupBy("product_id").agg(F.hll_sketch_estimate(sketch).cast("long").alias("buyers"))
 
 
 def approx_spend_quantiles(purchases: DataFrame, accuracy: int = QUANTILE_ACCURACY, tiles: int = 10) -> DataFrame:

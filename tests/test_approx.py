@@ -36,7 +36,7 @@ def test_total_quartiles_within_rank_error(spark, folder):
             exact = math.ceil(p * n)
             ranks = rank_window(vs, q, 0.01 * n)
             assert ranks, (r.product_id, q)
-            assert min(abs(k - exact) for k in ranks) <= max(0.01 * n, 1), (r.product_id, p)
+            assert min(abs(k - exact) for k in ranks) <= 0.01 * n, (r.product_id, p)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -49,7 +49,7 @@ def test_distinct_buyers_within_five_percent(spark, folder):
     got = {r.product_id: r.buyers for r in approx.approx_distinct_buyers(tables.purchases(spark, data_dir)).collect()}
     assert got.keys() == exact.keys()
     for p, n in exact.items():
-        assert abs(got[p] - n) <= 0.05 * n + 0.5, (p, got[p], n)
+        assert abs(got[p] - n) <= 0.05 * n, (p, got[p], n)
 
 
 def test_spend_quantiles_within_rank_error(spark):
@@ -65,4 +65,10 @@ def test_spend_quantiles_within_rank_error(spark):
     for r in got:
         exact = math.ceil(r.p * n)
         ranks = rank_window(amounts, r.amount, 0.005 * n)
-        assert ranks and min(abs(k - exact) for k in ranks) <= max(0.005 * n, 1)
+        assert ranks and min(abs(k - exact) for k in ranks) <= 0.005 * n
+
+
+def test_small_products_have_near_exact_buyer_counts(spark):
+    buyers = spark.range(20_000 * 15).selectExpr("id AS user_id", "id % 20000 AS product_id")
+    got = approx.approx_distinct_buyers(buyers)
+    assert got.where("buyers <> 15").count() == 0
