@@ -115,6 +115,9 @@ JOBS: dict[str, Job] = {
     "incremental_load_purchases": feed.run_incremental_load_purchases,
 }
 
+#: Jobs whose result is a table that they have written under another name.
+WRITE_THEIR_RESULT = {"clean_purchases", "clean_people", "stream_purchase_ingest", "incremental_load_purchases"}
+
 DESCRIPTIONS: dict[str, str] = {
     "load_typed_tables": "Copy raw purchases, products and people into typed tables (schema-checked first, versioned loads); row counts",
     "clean_purchases": "One row per purchase id (earliest arrival, then smallest amounts); unusable rows quarantined with a reason",

@@ -190,6 +190,7 @@ def abc_classes(amounts: DataFrame, key: str, cuts: tuple[float, float] = (70, 9
     and these are joined back by amount. Class bounds are compared exactly, in
     decimals, before any ratio is rounded to a double.
     """
+    amounts = tables.materialize(amounts)
     known = amounts.where(F.col("product_amount").isNotNull())
     levels = known.groupBy("product_amount").agg(F.sum("product_amount").alias("_tied"))
     running = banded_running_sum(levels, [F.col("product_amount").desc()], "_tied", "_cum", bands=bands)
@@ -427,30 +428,30 @@ def run_abc_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_by_product(tables.purchases(spark, data_dir), tables.products(spark, data_dir))
 
 
-def run_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_metrics(*_pp(spark, data_dir))
+def run_rfm_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return rfm_metrics(*_pp(spark, data_dir), as_of=as_of)
 
 
-def run_rfm_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_rfm_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """RFM scores, written as the table ``rfm_scores``."""
-    return tables.publish(rfm_scores(rfm_metrics(*_pp(spark, data_dir))), "rfm_scores", out_dir)
+    return tables.publish(rfm_scores(rfm_metrics(*_pp(spark, data_dir), as_of=as_of)), "rfm_scores", out_dir)
 
 
-def run_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_segments(rfm_scores(rfm_metrics(*_pp(spark, data_dir))))
+def run_rfm_segments(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return rfm_segments(rfm_scores(rfm_metrics(*_pp(spark, data_dir), as_of=as_of)))
 
 
-def run_rfm_rank_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_rank_matrix(rfm_scores(rfm_metrics(*_pp(spark, data_dir))), "cells")
+def run_rfm_rank_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return rfm_rank_matrix(rfm_scores(rfm_metrics(*_pp(spark, data_dir), as_of=as_of)), "cells")
 
 
-def run_rfm_rank_matrix_by_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_rank_matrix(rfm_scores(rfm_metrics(*_pp(spark, data_dir))), "users")
+def run_rfm_rank_matrix_by_users(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return rfm_rank_matrix(rfm_scores(rfm_metrics(*_pp(spark, data_dir), as_of=as_of)), "users")
 
 
-def run_rfm_scores_before_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores as of 2020-05-20 counting only purchases made up to that day."""
-    return rfm_scores(rfm_metrics(*_pp(spark, data_dir), only_until_as_of=True))
+def run_rfm_scores_before_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """RFM scores as of one day counting only purchases made up to it."""
+    return rfm_scores(rfm_metrics(*_pp(spark, data_dir), as_of=as_of, only_until_as_of=True))
 
 
 def run_rfm_scores_today(spark: SparkSession, data_dir: str) -> DataFrame:

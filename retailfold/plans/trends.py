@@ -49,9 +49,9 @@ def monthly_sales_filled(purchases: DataFrame) -> DataFrame:
 
     The latest month is a scalar subquery; each product's months are generated
     in its own row with ``sequence``, then the sales are joined back on
-    (product, month).
+    (product, month). The sales are stored first, so the feed is read once.
     """
-    monthly = monthly_sales(purchases)
+    monthly = tables.materialize(monthly_sales(purchases))
     last = monthly.agg(F.max("sa_month")).scalar()
     first = monthly.groupBy("product_id").agg(F.min("sa_month").alias("_first"))
     months = first.select(
@@ -343,15 +343,21 @@ FROM w WHERE sa_month LIKE '2017-%'
 """
 
 
-def monthly_rollup(purchases: DataFrame) -> DataFrame:
-    """Revenue and counts per (month, product), per month, and overall, labelled by level.
+def _product_months(purchases: DataFrame) -> DataFrame:
+    """``_m, product_id, total, n``: purchases reduced to product and month before levels multiply the rows."""
+    return (
+        counted_purchases(purchases)
+        .groupBy(month_number("created_at").alias("_m"), "product_id")
+        .agg(money_sum("total").alias("total"), F.count(F.lit(1)).alias("n"))
+    )
 
-    ``rollup`` is planned as one Expand and one aggregate with a partial stage.
-    """
+
+def monthly_rollup(purchases: DataFrame) -> DataFrame:
+    """Revenue and counts per (month, product), per month, and overall, labelled by level."""
     rolled = (
-        counted_purchases(purchases)
-        .rollup(month_number("created_at").alias("_m"), "product_id")
-        .agg(money_sum("total").alias("total"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
+        _product_months(purchases)
+        .rollup("_m", "product_id")
+        .agg(money_sum("total").alias("total"), F.sum("n").alias("n"), F.grouping_id().alias("_g"))
         .withColumn("sa_month", month_text("_m"))
     )
     level = F.when(F.col("_g") == 0, "product").when(F.col("_g") == 1, "month").otherwise("all")
@@ -370,9 +376,9 @@ GROUP BY ROLLUP (sa_month, product_id)
 def monthly_cube(purchases: DataFrame) -> DataFrame:
     """Revenue and counts for every subset of (month, product), labelled by level."""
     cubed = (
-        counted_purchases(purchases)
-        .cube(month_number("created_at").alias("_m"), "product_id")
-        .agg(money_sum("total").alias("total"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
+        _product_months(purchases)
+        .cube("_m", "product_id")
+        .agg(money_sum("total").alias("total"), F.sum("n").alias("n"), F.grouping_id().alias("_g"))
         .withColumn("sa_month", month_text("_m"))
     )
     level = (

@@ -37,3 +37,19 @@ def test_job_writes_its_table(spark, restored_conf):
     assert row.total > 0
     assert main(["fan_chart", "--input", data_dir, "--output", out, "--shuffle-partitions", "8"]) == 0
     assert spark.read.parquet(os.path.join(out, "fan_chart")).count() > 0
+
+
+def test_parameters_reach_the_job(spark, restored_conf):
+    out = tempfile.mkdtemp(prefix="retailfold-cli-")
+    where = ["--input", os.path.join(data_root(), "sf0.001"), "--output", out, "--shuffle-partitions", "8"]
+    assert main(["z_chart", "--set", "year=2019", *where]) == 0
+    assert {r.sa_month[:4] for r in spark.read.parquet(os.path.join(out, "z_chart")).collect()} == {"2019"}
+    with pytest.raises(SystemExit):
+        main(["z_chart", "--set", "month=1", *where])
+
+
+def test_published_tables_are_written_once(spark, restored_conf):
+    out = tempfile.mkdtemp(prefix="retailfold-cli-")
+    where = ["--input", os.path.join(data_root(), "sf0.001"), "--output", out, "--shuffle-partitions", "8"]
+    assert main(["clean_people", *where]) == 0
+    assert sorted(os.listdir(out)) == ["people_clean"]

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_root
 from retailfold.jobs import JOBS
+from retailfold.operators.pairs import salted_self_pairs
 from retailfold.plans import basics, segments, trends
 from retailfold.sources import tables
 
@@ -49,3 +50,25 @@ def test_global_order_has_no_single_task_window(spark):
     deciles = segments.decile_analysis(purchases, people)
     plan = physical_plan(deciles)
     assert "ntile" not in plan
+
+
+def test_pairs_are_shuffled_once_by_their_cells(spark):
+    """Without broadcasts the join works on the partitions sized for it."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([(g, i, 1) for g in range(3) for i in range(9)], "g long, i long, w long")
+        pairs = salted_self_pairs(rows, "g", "i", ("w",), chunk=4, pairs_per_task=10)
+        plan = physical_plan(pairs)
+        above = plan[: plan.index("REPARTITION_BY_NUM")]
+        assert above.count("Exchange") == 1, plan
+        assert pairs.count() == 3 * 81
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("name", ["monthly_sales_filled", "quality_report", "product_unit_scores", "abc_by_product", "monthly_cube"])
+def test_the_feed_is_scanned_at_most_once(spark, name):
+    """Steps after a stored table have no scan of the feed left in their plan."""
+    plan = physical_plan(JOBS[name](spark, os.path.join(data_root(), "sf0.01")))
+    assert plan.count("purchases.parquet") <= 1, plan
