@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailfold.plans import affinity, approx, basics, hygiene, profiles, segments, trends
+from retailfold.plans import affinity, approx, basics, customers, hygiene, profiles, segments, trends
 from retailfold.streaming import feed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -108,6 +108,12 @@ JOBS: dict[str, Job] = {
     "customer_profile": profiles.run_customer_profile,
     "product_profile": profiles.run_product_profile,
     "monthly_revenue_by_source": profiles.run_monthly_revenue_by_source,
+    # customers
+    "basket_rules": customers.run_basket_rules,
+    "cohort_retention": customers.run_cohort_retention,
+    "partner_revenue": customers.run_partner_revenue,
+    "recommend_products": customers.run_recommend_products,
+    "audit_purchases": customers.run_audit_purchases,
     # feed ingestion
     "stream_purchase_ingest": feed.run_stream_purchase_ingest,
     "stream_monthly_sales": feed.run_stream_monthly_sales,
@@ -201,6 +207,11 @@ DESCRIPTIONS: dict[str, str] = {
     "customer_profile": "One row per customer: identity, RFM and favourite product; written as a table",
     "product_profile": "One row per product: revenue, reach, rating, ABC class, top partner; written as a table",
     "monthly_revenue_by_source": "Revenue, purchases and buyers per unified channel and month",
+    "basket_rules": "Support, confidence and lift of products that one customer bought on one day",
+    "cohort_retention": "Share of each month's new customers who buy again in each later month",
+    "partner_revenue": "Members of each partner programme and their purchases since joining",
+    "recommend_products": "For each customer, ten catalogue products they have not bought, by similar purchases",
+    "audit_purchases": "Purchases with unknown references or impossible amounts, with the rule each breaks",
     "stream_purchase_ingest": "Purchase feed stream into the cleaned purchase table, restart-safe",
     "stream_monthly_sales": "Monthly sales per product kept current from the feed stream",
     "stream_quality_rates": "Daily arrival counts: rows, missing, late and repeated rows, from the stream",
