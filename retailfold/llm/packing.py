@@ -1,8 +1,9 @@
 """Pack tokenised documents into training sequences, with lexically similar documents side by side.
 
-Documents fill whole sequences as far as they can. What is left of each is packed by retrieval: a BM25
-inverted index over each shard of rests returns the unused rests most similar to a seed, and these
-fill the seed's sequence greedily.
+Documents fill whole sequences as far as they can. What is left of each is packed by retrieval: a tree
+of cuts through the space of term weights puts rests of similar wording into one shard, a BM25 inverted
+index over each shard returns the unused rests most similar to a seed, and these fill the seed's
+sequence greedily.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from retailfold.sources.tables import materialize
 SEQUENCE = 1024
 #: Rests in one shard of the index, on average.
 SHARD_ROWS = 512
+#: Dimensions of the vectors by which rests are put into shards.
+DIMENSIONS = 64
+#: Rests sampled for each shard to place the cuts (2 bytes of driver memory a rest), and for small collections in all.
+SAMPLE_PER_SHARD, LEAST_SAMPLE = 8, 1 << 14
 #: Saturation and length weight of BM25.
 K1, B = 1.2, 0.75
 #: The id that ends every document.
@@ -52,6 +57,66 @@ def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def directions(size: int) -> np.ndarray:
+    """A fixed random direction for each of ``size`` terms."""
+    return np.random.default_rng(1).standard_normal((size, DIMENSIONS), np.float32)
+
+
+def term_vectors(rests: list[np.ndarray], rarity: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Random projections of the rests' BM25 term weights, of unit length: similar rests point the same way."""
+    out = np.zeros((len(rests), DIMENSIONS), np.float32)
+    for i, ids in enumerate(rests):
+        term, n = np.unique(ids, return_counts=True)
+        out[i] = (rarity[term] * n * (K1 + 1) / (n + K1)).astype(np.float32) @ axes[term]
+    return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)).astype(np.float16)
+
+
+class Cuts:
+    """A binary tree that halves a sample along its widest direction until a part stands for one shard.
+
+    Parts that no cut divides, such as many copies of one text, become several shards.
+    """
+
+    def __init__(self, sample: np.ndarray, n_shards: int) -> None:
+        self.axis, self.at, self.below, self.first, self.shards = [], [], [], [], []
+        self.n_shards = 0
+        self.add(sample.astype(np.float32), len(sample) / n_shards)
+        self.axis, self.at = np.array(self.axis, np.float32), np.array(self.at, np.float32)
+        self.below, self.first, self.shards = np.array(self.below), np.array(self.first), np.array(self.shards)
+
+    def add(self, x: np.ndarray, per_shard: float) -> int:
+        """Add the tree of ``x``; returns its node. ``below`` holds both children of a node, -1 at a leaf."""
+        node = len(self.at)
+        axis, at, upper = np.zeros(DIMENSIONS, np.float32), 0.0, np.zeros(len(x), bool)
+        if len(x) > 1.5 * per_shard:
+            spread = x - x.mean(0)
+            axis = np.linalg.eigh(spread.T @ spread)[1][:, -1]
+            along = x @ axis
+            at = np.median(along)
+            if np.mean(np.abs(along - at) < 1e-5) > 0.1:  # copies: cut beside them, so that rounding does not part them
+                at = min((at - 1e-4, at + 1e-4), key=lambda c: abs(np.mean(along > c) - 0.5))
+            upper = along > at
+        self.axis.append(axis)
+        self.at.append(at)
+        self.below.append((-1, -1))
+        self.first.append(self.n_shards)
+        self.shards.append(max(1, round(len(x) / per_shard)) if per_shard else 1)
+        if upper.any() and not upper.all():
+            self.below[node] = (self.add(x[~upper], per_shard), self.add(x[upper], per_shard))
+        else:
+            self.n_shards += self.shards[node]
+        return node
+
+    def shard(self, x: np.ndarray, salt: np.ndarray) -> np.ndarray:
+        """The shard of every vector; ``salt`` spreads those of one leaf over its shards."""
+        node = np.zeros(len(x), np.int64)
+        while len(open_rows := np.flatnonzero(self.below[node, 0] >= 0)):
+            own = node[open_rows]
+            upper = np.einsum("ij,ij->i", x[open_rows].astype(np.float32), self.axis[own]) > self.at[own]
+            node[open_rows] = self.below[own, upper.astype(np.int64)]
+        return self.first[node] + salt % self.shards[node]
+
+
 class Index:
     """BM25 over the rests of one shard, with document frequencies of the whole collection."""
 
@@ -65,6 +130,7 @@ class Index:
         self.rests = own[order]
         self.weights = (rarity[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * length)))[order]
         self.starts = np.searchsorted(term[order], np.arange(len(rarity) + 1))
+        self.text = np.unique([checksum(ids) for ids in rests], return_inverse=True)[1]
 
     def scores(self, i: int, n: int) -> np.ndarray:
         a, b = self.starts[self.terms[i]], self.starts[self.terms[i] + 1]
@@ -72,6 +138,15 @@ class Index:
         at = np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())
         return np.bincount(self.rests[at], self.weights[at], n)
 
+    def near(self, i: int, left: np.ndarray) -> np.ndarray:
+        """The rests with ids ``left``, by falling score; further copies of a text come after all others."""
+        order = np.argsort(-self.scores(i, len(left)), kind="stable")
+        order = order[left[order] > 0]
+        again = np.ones(len(order), bool)
+        again[np.unique(self.text[order], return_index=True)[1]] = False
+        again |= self.text[order] == self.text[i]
+        return np.concatenate([order[~again], order[again]])
+
 
 def fill(lengths: np.ndarray, index: Index) -> list[list[tuple[int, int, int]]]:
     """Sequences of (rest, start, length). All hold ``SEQUENCE`` ids but the last few, whose lengths are powers of two.
@@ -86,8 +161,7 @@ def fill(lengths: np.ndarray, index: Index) -> list[list[tuple[int, int, int]]]:
         sequence, room = [(seed, int(start[seed]), int(left[seed]))], SEQUENCE - int(left[seed])
         left[seed] = 0
         if room:
-            near = np.argsort(-index.scores(seed, len(lengths)), kind="stable")
-            near = near[left[near] > 0]
+            near = index.near(seed, left)
             sizes = left[near]
             cut, at = -1, 0
             while room and at < len(near):
@@ -198,9 +272,27 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                 number += 1
             yield table(rows, packed)
 
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axes = directions(size)
+        for batch in batches:
+            x = term_vectors([np.frombuffer(ids.as_py(), kind) for ids in batch.column("ids")], rarity.value, axes)
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in x], pa.binary())], names=["x"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axes = directions(size)
+        for batch in batches:
+            x = term_vectors([np.frombuffer(ids.as_py(), kind) for ids in batch.column("ids")], rarity.value, axes)
+            shard = cuts.value.shard(x, batch.column("salt").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), *batch.columns[1:]], names=["shard", *batch.schema.names[1:]])
+
     n_shards = max(1, -(-n_rests // SHARD_ROWS))
+    share = max(SAMPLE_PER_SHARD / SHARD_ROWS, LEAST_SAMPLE / max(n_rests, 1))
+    drawn = F.pmod(F.xxhash64("doc_id", "ids", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = [r["x"] for r in rests.where(drawn).select("ids").mapInArrow(project, "x binary").collect()] if n_shards > 1 else []
+    cuts = spark.sparkContext.broadcast(Cuts(np.frombuffer(b"".join(sorted(sample)), np.float16).reshape(-1, DIMENSIONS), n_shards))
     order = ["shard", "doc_id", "start", "ids"]
-    sharded = rests.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_shards))).select("shard", "doc_id", "start", "doc_tokens", "ids")
+    salted = rests.select(F.pmod(F.xxhash64("doc_id", "ids"), F.lit(1 << 30)).alias("salt"), "doc_id", "start", "doc_tokens", "ids")
+    sharded = salted.mapInArrow(place, "shard long, doc_id long, start long, doc_tokens long, ids binary")
     packed = sharded.repartition("shard").sortWithinPartitions(*order).mapInArrow(pack, f"{PIECES}, ids binary")
     out = pieces.where("sequence_id is not null").unionByName(packed)
     return out if with_ids else out.drop("ids")

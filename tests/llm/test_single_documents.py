@@ -161,3 +161,16 @@ def test_packing_round_trip(spark):
         assert own.offset.tolist() == [0, *np.cumsum(own.length)[:-1]]
         assert own.length.sum() in [1 << k for k in range(11)]
     assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_packing_puts_similar_documents_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 16)
+    rng = random.Random(6)
+    subjects = [[f"{rng.choice('bdfgklmn')}{rng.randint(100, 999)}" for _ in range(30)] for _ in range(60)]
+    texts = [" ".join(rng.choice(subjects[i % 60]) for _ in range(80)) for i in range(600)] + ["the very same words " * 20] * 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).toPandas()
+    assert pieces.groupby("doc_id").length.sum().eq(pieces.groupby("doc_id").doc_tokens.first()).all()
+    own = pieces[pieces.doc_id < 600]
+    same = own.groupby(["sequence_id", own.doc_id % 60]).size()
+    assert (same**2).sum() / (own.groupby("sequence_id").size() ** 2).sum() > 0.6
