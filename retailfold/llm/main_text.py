@@ -30,6 +30,8 @@ FURNITURE = re.compile(
     r"|newsletter|subscribe|subscription|signup|login|search|share|sharing|social|related|recommended|recommendations|comments?|commentlist|disqus|respond|replies|widget|toolbar|pagination|pager|skip|complementary|contentinfo|alert)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Furniture that often holds more text than the article.
+WORDY = re.compile(r"comment|repl|respond|disqus|cookie|consent|gdpr", re.IGNORECASE)
 COMMENT = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies)(?:$|[\s_-])", re.IGNORECASE)
 HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
@@ -40,19 +42,27 @@ THRESHOLD = 0.2
 
 
 class _Blocks(HTMLParser):
-    """Collects (path, inside an article element, text) for every block outside page furniture."""
+    """Collects (path, elements, inside an article element, text, region) for every block of text.
+
+    A region is what elements with the same tag path and the same word of page furniture hold outside
+    further furniture; region 0 is outside all furniture. Hidden text and that of ``DROPPED_TAGS`` is
+    left out, except for forms, which may span the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], bool, str]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number of the element, furniture, in article
-        self.text: list[str] = []
+        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], bool, str, int]] = []
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, number of the element, region (-1 if dropped), in article
+        self.text: list[tuple[int | None, str]] = []  # region (None: space for all), text
         self.elements = 0
+        self.regions: dict[tuple, int] = {(): 0}  # (outer region, tag path, word of furniture): region
+        self.with_article: set[int] = set()
 
     def end_block(self) -> None:
         if self.text:
-            if text := " ".join("".join(self.text).split()):
-                self.blocks.append((tuple(x[0] for x in self.open), tuple(x[1] for x in self.open), bool(self.open) and self.open[-1][3], text))
+            for region in dict.fromkeys(x[0] for x in self.text if x[0] is not None):
+                if text := " ".join("".join(x[1] for x in self.text if x[0] in (region, None)).split()):
+                    self.blocks.append((tuple(x[0] for x in self.open), tuple(x[1] for x in self.open), bool(self.open) and self.open[-1][3], text, region))
             self.text = []
 
     def close(self) -> None:
@@ -66,7 +76,7 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((None, " "))
         if tag in VOID_TAGS:
             if tag == "hr":
                 self.end_block()
@@ -87,29 +97,42 @@ class _Blocks(HTMLParser):
                 if self.open[i][0] in ("ul", "ol", "dl", "table", "select", "menu"):
                     break
         if tag in ("td", "th"):
-            self.text.append(" ")
-        furniture, inside = (self.open[-1][2], self.open[-1][3]) if self.open else (False, False)
+            self.text.append((None, " "))
+        region, inside = (self.open[-1][2], self.open[-1][3]) if self.open else (0, False)
         self.elements += 1
-        self.open.append((tag, self.elements, furniture or self.is_furniture(tag, dict(attrs), inside), inside or tag in ("article", "main")))
-
-    def is_furniture(self, tag: str, attrs: dict[str, str | None], inside: bool) -> bool:
-        if tag in DROPPED_TAGS or "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", ""):
-            return True
+        if region >= 0:
+            own = dict(attrs)
+            if self.is_dropped(tag, own):
+                region = -1
+            elif word := self.furniture(tag, own, inside):
+                region = self.regions.setdefault((region, tuple(x[0] for x in self.open), word), len(self.regions))
+            elif tag in ("article", "main"):
+                self.with_article.add(region)
+        self.open.append((tag, self.elements, region, inside or tag in ("article", "main")))
+
+    def is_dropped(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        return (tag in DROPPED_TAGS and tag != "form") or "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
+
+    def furniture(self, tag: str, attrs: dict[str, str | None], inside: bool) -> str:
+        """The word that marks an element as page furniture; empty if none does."""
+        if tag == "form":
+            return tag
         names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
         if tag in ("html", "body"):
-            return False
+            return ""
         if tag in ("article", "main"):
-            return bool(COMMENT.search(attrs.get("class") or ""))
+            return "comment" if COMMENT.search(attrs.get("class") or "") else ""
         if not inside and (tag == "header" or HEADER.search(names)):
-            return True
-        return bool(names.strip() and FURNITURE.search(names))
+            return "header"
+        found = FURNITURE.search(names) if names.strip() else None
+        return found[0].strip(" \t\n_-").lower() if found else ""
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((None, " "))
         if tag in BLOCK_TAGS:
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
@@ -118,8 +141,36 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        region = self.open[-1][2] if self.open else 0
+        if region >= 0:
+            self.text.append((region, data))
+
+    def content_regions(self) -> set[int]:
+        """Region 0, and the furniture that turns out to wrap the page's article, with all around it.
+
+        Such a wrapper has more text than region 0 or an article element of its own, and far more
+        sentences; as the only one with an article element it needs just more sentences.
+        """
+        chars, sentences = np.zeros(len(self.regions)), np.zeros(len(self.regions))
+        article = False
+        for _, _, inside, text, region in self.blocks:
+            chars[region] += len(text)
+            if PUNCTUATION.search(text):
+                sentences[region] += len(text)
+                article |= inside and not region
+        outer = {region: (key[0], key[-1]) for key, region in self.regions.items() if key}
+        best, most = 0, 0.0
+        for region, (_, word) in outer.items():
+            own = region in self.with_article
+            if own and article or not own and (WORDY.search(word) or chars[region] <= chars[0]):
+                continue
+            if sentences[region] > most and sentences[0] < sentences[region] * (1 if own else THRESHOLD):
+                best, most = region, sentences[region]
+        found = {0}
+        while best:
+            found.add(best)
+            best = outer[best][0]
+        return found
 
 
 def path_scores(paths: list[tuple[str, ...]], texts: list[str]) -> np.ndarray:
@@ -140,17 +191,20 @@ def main_text(html: str | None) -> str:
 
     Blocks inside an ``article`` or ``main`` element outrank the rest of the page. The content paths
     choose the element that holds them; all of its blocks that are not page furniture are returned,
-    so that headings and short lines of the article stay.
+    so that headings and short lines of the article stay. An element named like furniture that wraps
+    the article itself does not count as such.
     """
     if not html:
         return ""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    blocks = [b for b in parser.blocks if b[2]] or parser.blocks
+    regions = parser.content_regions()
+    blocks = [b for b in parser.blocks if b[4] in regions]
+    blocks = [b for b in blocks if b[2]] or blocks
     if not blocks:
         return ""
-    paths, elements, _, texts = zip(*blocks, strict=True)
+    paths, elements, _, texts, _ = zip(*blocks, strict=True)
     score = path_scores(list(paths), list(texts))
     content = np.flatnonzero(score >= THRESHOLD * score.max())
     shared = elements[content[0]]

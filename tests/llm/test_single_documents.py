@@ -116,6 +116,26 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+ARTICLE = "<h1>A title</h1><p>The first paragraph, with some words. It goes on.</p><p>The second one; it has more words, and marks.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='site has-sidebar'><div class=menu><a>Home</a></div><article>{}</article><div class=sidebar><p>Other news, not this.</p></div></div>",
+        "<div class='with-sidebar'><div>{}</div><div class=sidebar><p>Other news.</p></div></div><footer>All rights reserved</footer>",
+        "<div id=page class=nav-open><main>{}</main></div><p>Welcome to our pages, dear reader.</p>",
+        "<form id=aspnetForm><input type=hidden><div class=has-sidebar><div>{}</div></div><div id=footer>Contact us.</div></form>",
+        "<main><div class=has-sidebar>{}</div></main>",
+        "<div class=post>{}</div><div id=comments><p>" + "A long comment, with many words. " * 50 + "</p></div>",
+        "<div class=post>{}</div><div class=cookie-consent><p>" + "We use cookies, as others do. " * 50 + "</p></div>",
+        "<div class=post>{}</div><div class=related><article><p>Read this, too.</p></article></div>",
+    ],
+)
+def test_main_text_inside_wrappers_named_like_furniture(page):
+    assert main_text.main_text(f"<html><body>{page.format(ARTICLE)}</body></html>") == "A title\nThe first paragraph, with some words. It goes on.\nThe second one; it has more words, and marks."
+
+
 def test_shards_are_balanced_and_gapless(spark):
     rng = random.Random(3)
     rows = [(i, None if i % 50 == 0 else f"g{rng.randint(0, 800)}", rng.randint(1, 100)) for i in range(3000)] + [(1, "g1", 5)] * 3
