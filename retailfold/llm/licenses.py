@@ -12,30 +12,44 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+def _gnu_lines(name: str) -> list[str]:
+    """The SPDX lines of a GNU licence; a trailing plus is punctuation and needs no line of its own."""
+    return [f"SPDX-License-Identifier: {name}{suffix}" for suffix in ("", "-only", "-or-later")]
+
+
 #: One-line notices by which a document states its licence.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "SPDX-License-Identifier: CC-BY-4.0"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", *_gnu_lines("GPL-2.0")],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", *_gnu_lines("GPL-3.0")],
+    "LGPL-2.0": _gnu_lines("LGPL-2.0"),
+    "LGPL-2.1": _gnu_lines("LGPL-2.1"),
+    "LGPL-3.0": _gnu_lines("LGPL-3.0"),
+    "CC0-1.0": ["SPDX-License-Identifier: CC0-1.0"],
+    "ISC": ["SPDX-License-Identifier: ISC"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
     "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "Unlicense": ["SPDX-License-Identifier: Unlicense"],
 }
 
 #: Spellings that mean the same in a licence: pattern, replacement.
 EQUIVALENTS = {
     r"\b(sub)?licenc(e|es|ed|ing|or|ee)\b": "$1licens$2",
     r"\bcopyright (owner|author)(s?)\b": "copyright holder$2",
+    r"\blibrary general public\b": "lesser general public",
     r"\bnon commercial\b": "noncommercial",
     r"\bnon infringement\b": "noninfringement",
     r"\b(recogni|organi|authori|utili)s(e|es|ed|ing|ation|ations)\b": "$1z$2",
     r"\bfavour": "favor",
     r"\bbehaviour": "behavior",
     r"\bhttps?\b": "http",
+    r"\b(59 temple place|51 franklin st(reet)?|675 mass ave)\b[\p{L}\p{N} ]{0,60}? usa\b ?": "",
     r"\b(released|distributed|made available) under\b": "licensed under",
     r"^(this (work|file|software|document|text) is )?licensed under (the )?": "licensed under ",
 }
@@ -44,13 +58,16 @@ EQUIVALENTS = {
 MARKER = r"(?i)licen[sc]|permission|public domain|redistribution"
 
 _COPYRIGHT_LINE = r"(?m)^\W*(copyright\b\W*(\(c\)|©|<|\[|\d{4}|by\b)|\(c\)\W*\d|©).*$|^\W*all rights reserved\W*$"
+#: Where the terms end; what follows tells how to apply them and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _TITLE_LINE = r"\A\s*(the\s+)?(mit|isc|bsd\s+[23]-clause(\s+\W?\w+\W?)?)\s+licen[sc]e(\s+\(\w+\))?\s*\n"
 
 
 def known_licenses() -> list[tuple[str, str]]:
-    """(licence id, text) of every known full text and notice."""
+    """(licence id, text) of every known full text, with and without what follows its terms, and of every notice."""
     folder = resources.files(__package__) / "license_texts"
     full = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    full += [(name, text[: text.index(_END_OF_TERMS)] + end) for name, text in full if _END_OF_TERMS in text for end in ("", _END_OF_TERMS)]
     return sorted(full) + [(name, text) for name, texts in NOTICES.items() for text in texts]
 
 

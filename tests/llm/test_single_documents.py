@@ -97,6 +97,17 @@ def test_licenses(spark):
     assert licenses.scan_licenses(full).where("license_id is null or license_id <> name").count() == 0
 
 
+def test_gnu_and_mozilla_licenses(spark):
+    full = {n: t for n, t in licenses.known_licenses() if len(t) > 5000}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(full)
+    gpl = max((t for n, t in licenses.known_licenses() if n == "GPL-2.0"), key=len)
+    moved = gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    assert moved != gpl
+    texts = [gpl, moved, gpl[: gpl.index("END OF TERMS")], *[f"# SPDX-License-Identifier: {x}" for x in ("GPL-2.0", "GPL-2.0+", "GPL-2.0-only", "GPL-2.0-or-later")], "SPDX-License-Identifier: LGPL-2.1-or-later", gpl + " and more"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r["license_id"] for r in found] == ["GPL-2.0"] * 7 + ["LGPL-2.1", None]
+
+
 PAGES = {
     "<html><head><title>T</title></head><body><nav><a>Menu</a></nav><div class='ad'>Buy.</div><article><h1>Big &amp; small</h1><div><p>First  text,\n with <b>bold</b>ness.</p><p>Second, longer text. It goes on."
     "</div><aside>See also</aside><section class='comments'><p>Nice, very nice article. I liked it, really.</p></section></article><footer>&copy; me</footer>": "Big & small\nFirst text, with boldness.\nSecond, longer text. It goes on.",
