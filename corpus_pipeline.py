@@ -40,9 +40,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics take their target shares."""
+    """A sample in which sources, languages and topics take their target shares; scarce documents are repeated."""
     rows = mixing.add_topics(docs, mixing.topic_centers(docs))
-    return mixing.mix_documents(rows, ["source", "lang", "topic"]).where("sampled").select(docs.columns)
+    mixed = mixing.mix_documents(rows, ["source", "lang", "topic"]).where("sampled")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Sample documents so that sources, languages and topics take given shares of the tokens.
 
 Iterative proportional fitting rakes the token totals of all (source, language, topic) cells until
-every marginal meets its target; the resulting cell weights become sampling probabilities.
+every marginal meets its target; the resulting cell weights say how often a document is taken on average,
+which can be more than once where a level is to gain.
 """
 
 from __future__ import annotations
@@ -103,35 +104,23 @@ def rake(cells: DataFrame, columns: list[str], temperature: float = TEMPERATURE,
     return cells.drop(*[f"_{c}" for c in columns])
 
 
-def probabilities(cells: DataFrame, keep: float) -> DataFrame:
-    """Turn weights into ``probability``, at most 1, such that ``keep`` of all tokens are expected to stay.
-
-    Cells that would need more than all of their documents keep all, and the others make up for it.
-    """
-    total = float(cells.agg(F.sum("tokens")).first()[0])
-    rate, full = keep, -1
-    while True:
-        capped = F.col("weight") * rate >= 1
-        n, certain, rest = cells.agg(
-            F.count_if(capped), F.coalesce(F.sum(F.when(capped, F.col("tokens"))), F.lit(0)), F.coalesce(F.sum(F.when(~capped, F.col("tokens") * F.col("weight"))), F.lit(0.0))
-        ).first()
-        if n == full or rest <= 0:
-            return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * rate))
-        rate, full = max(rate, (keep * total - certain) / rest), n
-
-
 def mix_documents(docs: DataFrame, columns: list[str], temperature: float = TEMPERATURE, targets: dict[str, dict] | None = None, keep: float = KEEP) -> DataFrame:
-    """Add ``weight``, ``probability`` and ``sampled`` to ``docs``, which has ``doc_id``, ``tokens`` and ``columns``.
+    """Add ``weight``, ``probability``, ``copies`` and ``sampled`` to ``docs``, which has ``doc_id``, ``tokens`` and ``columns``.
+
+    ``copies`` says how often the mixture takes a document, and ``sampled`` whether it does at all.
+    ``probability`` is the expected number of copies, ``keep`` times the weight: below 1 the chance to be
+    taken; above 1 the document is repeated, as its cell has too few tokens for its target. The copies
+    thus meet every target share and hold ``keep`` of all tokens, up to the luck of the draw.
 
     Null levels form a level of their own. Documents without tokens carry no weight in the mixture:
     weight and probability are 0 and they are not sampled. A document's draw depends on its id alone,
     so runs repeat and repeated rows share their fate. Columns with the added names are replaced.
     """
-    docs = docs.drop("weight", "probability", "sampled")
+    docs = docs.drop("weight", "probability", "copies", "sampled")
     cells = materialize(docs.where("tokens > 0").groupBy(*columns).agg(F.sum("tokens").alias("tokens")))
     if cells.isEmpty():
-        return docs.withColumns({"weight": F.lit(0.0), "probability": F.lit(0.0), "sampled": F.lit(False)})
-    cells = materialize(probabilities(rake(cells, columns, temperature, targets), keep)).drop("tokens")
+        return docs.withColumns({"weight": F.lit(0.0), "probability": F.lit(0.0), "copies": F.lit(0).cast("long"), "sampled": F.lit(False)})
+    cells = materialize(rake(cells, columns, temperature, targets).withColumn("probability", F.col("weight") * keep)).drop("tokens")
     cells = cells.toDF(*[f"_{c}" for c in columns], "weight", "probability")
     if cells.count() <= BROADCAST_CELLS:
         cells = F.broadcast(cells)
@@ -139,7 +128,16 @@ def mix_documents(docs: DataFrame, columns: list[str], temperature: float = TEMP
     joined = docs.join(cells, same, "left").drop(*[f"_{c}" for c in columns])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 40)) / float(1 << 40)
     there = F.col("tokens") > 0
-    return joined.withColumns({c: F.when(there, F.col(c)).otherwise(0.0) for c in ("weight", "probability")}).withColumn("sampled", draw < F.col("probability"))
+    joined = joined.withColumns({c: F.when(there, F.col(c)).otherwise(0.0) for c in ("weight", "probability")})
+    return joined.withColumn("copies", F.ceil(F.col("probability") - draw).cast("long")).withColumn("sampled", F.col("copies") > 0)
+
+
+def shares(mixed: DataFrame, column: str) -> DataFrame:
+    """The share of tokens that every level of ``column`` has in the documents, is to have and has in the mixture."""
+    sums = {"present": F.col("tokens"), "target": F.col("tokens") * F.col("weight"), "reached": F.col("tokens") * F.col("copies")}
+    levels = mixed.groupBy(column).agg(*[F.sum(x).cast("double").alias(name) for name, x in sums.items()])
+    totals = levels.agg(*[F.sum(name).alias(f"_{name}") for name in sums])
+    return levels.crossJoin(F.broadcast(totals)).select(column, *[F.try_divide(name, f"_{name}").alias(name) for name in sums])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

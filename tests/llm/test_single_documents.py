@@ -173,6 +173,17 @@ def test_raking_meets_targets(spark):
     assert mixing.mix_documents(docs.limit(0), ["source", "lang"]).count() == 0
 
 
+def test_mixture_reaches_targets_of_scarce_levels(spark):
+    rows = [(i, "es" if i % 20 == 0 else "en", 10) for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, tokens long")
+    mixed = mixing.mix_documents(docs, ["lang"], targets={"lang": {"es": 1, "en": 4}}, keep=0.8)
+    found = {r["lang"]: r for r in mixing.shares(mixed, "lang").collect()}
+    assert abs(found["es"]["present"] - 0.05) < 1e-9
+    assert abs(found["es"]["target"] - 0.2) < 1e-6
+    assert abs(found["es"]["reached"] - 0.2) < 0.01
+    assert abs(mixed.agg(F.sum("copies")).first()[0] / 20000 - 0.8) < 0.02
+
+
 def test_packing_round_trip(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
