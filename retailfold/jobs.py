@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailfold.plans import affinity, approx, basics, customers, hygiene, profiles, segments, trends
+from retailfold.plans import affinity, approx, basics, customers, dashboard, hygiene, profiles, segments, trends
 from retailfold.streaming import feed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -104,6 +104,8 @@ JOBS: dict[str, Job] = {
     "approx_total_quartiles": approx.run_approx_total_quartiles,
     "approx_distinct_buyers": approx.run_approx_distinct_buyers,
     "approx_spend_quantiles": approx.run_approx_spend_quantiles,
+    # dashboard
+    "refresh_dashboard": dashboard.run_refresh_dashboard,
     # profiles
     "customer_profile": profiles.run_customer_profile,
     "product_profile": profiles.run_product_profile,
@@ -204,6 +206,7 @@ DESCRIPTIONS: dict[str, str] = {
     "approx_total_quartiles": "Approximate quartiles of purchase totals per product",
     "approx_distinct_buyers": "Approximate distinct buyers per product",
     "approx_spend_quantiles": "Approximate decile edges of buyer spend",
+    "refresh_dashboard": "Rebuild all seven dashboard tables from the cleaned feed and publish them as one unit",
     "customer_profile": "One row per customer: identity, RFM and favourite product; written as a table",
     "product_profile": "One row per product: revenue, reach, rating, ABC class, top partner; written as a table",
     "monthly_revenue_by_source": "Revenue, purchases and buyers per unified channel and month",

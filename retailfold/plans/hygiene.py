@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from retailfold.functions.columns import first_character
 from retailfold.operators import cleaning, quality, reshape
-from retailfold.sources import tables
+from retailfold.sources import releases, tables
 from retailfold.sources.schemas import PURCHASE_COLUMNS, SCHEMAS
 
 _ALL = ", ".join(PURCHASE_COLUMNS)
+#: The group of releases that typed loads make.
+LOADS = "loads"
 TYPED_TABLES = ("purchases", "products", "people")
 
 
@@ -25,56 +23,27 @@ def load_typed_tables(spark: SparkSession, in_dir: str, out_dir: str, names=TYPE
 
     Every file's schema is checked before anything is written, so a file that
     cannot be read with its declared types fails the job and nothing changes.
-    Each table is written under ``<out_dir>/loads/<id>/<name>``. Only after
-    all of them are written is the load recorded in ``<out_dir>/_loads``, which
-    :func:`read_loaded_table` goes by, and the catalogue's tables
-    ``<database>.<name>`` are pointed at it. A load that fails midway is
-    therefore never seen, and the previous load stays readable until the new
-    one is complete. Rows are copied as read. Returns
+    The load is a release (see :mod:`retailfold.sources.releases`): one that fails
+    midway is never seen, and the previous load stays readable until the new one
+    is complete. The catalogue's tables ``<database>.<name>`` and
+    :func:`read_loaded_table` show the newest. Rows are copied as read. Returns
     ``table_name, row_count``, the count taken from the written table.
     """
     for name in names:
         tables.check_schema(spark, tables.table_path(in_dir, name), SCHEMAS[name])
-    load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    loaded = {name: tables.publish(tables.read_table(spark, in_dir, name), _load_path(load_id, name), out_dir) for name in names}
-    counts = [(name, written.count()) for name, written in loaded.items()]
-    marker = spark.createDataFrame([(load_id, ",".join(names))], "load_id string, tables string")
-    marker.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "_loads"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name, written in loaded.items():
-        _point_table(spark, f"`{database}`.`{name}`", os.path.dirname(unquote(written.inputFiles()[0])), name)
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def _load_path(load_id: str, name: str) -> str:
-    return os.path.join("loads", load_id, name)
-
-
-def _point_table(spark: SparkSession, table: str, location: str, name: str) -> None:
-    """Make ``table`` show the files at ``location``; files it showed before stay where they are."""
-    if spark.catalog.tableExists(table):
-        place = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, location, "parquet", SCHEMAS[name])
+    copies = {name: lambda _, name=name: tables.read_table(spark, in_dir, name) for name in names}
+    loaded = releases.publish_release(spark, out_dir, LOADS, copies, database)
+    return spark.createDataFrame([(name, written.count()) for name, written in loaded.items()], "table_name string, row_count bigint")
 
 
 def current_load(spark: SparkSession, out_dir: str) -> str | None:
     """Id of the newest complete load under ``out_dir``; None before the first one."""
-    try:
-        loads = spark.read.parquet(os.path.join(out_dir, "_loads"))
-    except AnalysisException:
-        return None
-    return loads.agg(F.max("load_id")).first()[0]
+    return releases.current_release(spark, out_dir, LOADS)
 
 
 def read_loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A typed table as of the newest complete load."""
-    load_id = current_load(spark, out_dir)
-    if load_id is None:
-        raise FileNotFoundError(f"no complete load under {out_dir}")
-    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(out_dir, _load_path(load_id, name)))
+    return releases.read_release(spark, out_dir, LOADS, name)
 
 
 LOAD_TYPED_TABLES_SQL = """

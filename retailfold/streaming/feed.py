@@ -30,7 +30,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from retailfold.functions.columns import MONEY_SUM, month_number, month_text
 from retailfold.operators.cleaning import PURCHASE_PICK_ORDER, keep_first_per_key, split_purchases
@@ -57,10 +56,8 @@ def _id_block(c: str = "id"):
 
 def _history(spark: SparkSession, base: str, name: str, before: int, blocks: tuple[int, int]) -> DataFrame | None:
     """Rows of slices numbered below ``before``, from the first to the last of ``blocks``; None when nothing was written yet."""
-    path = os.path.join(base, name)
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = _read_all(spark, base, name)
+    if df is None:
         return None
     df = df.where(F.col("seq") < before)
     # slices without rows leave no block folders
@@ -141,10 +138,8 @@ def merge_slice(batch: DataFrame, seq: int, base: str) -> None:
 
 
 def _read_all(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(base, name))
-    except AnalysisException:
-        return None
+    path = os.path.join(base, name)
+    return spark.read.parquet(path) if tables.path_exists(spark, path) else None
 
 
 def kept_purchases(spark: SparkSession, base: str) -> DataFrame:
@@ -266,6 +261,7 @@ def incremental_load(spark: SparkSession, purchases: DataFrame, base: str) -> in
 
 
 # ---------------------------------------------------------------- runners
+# Every job keeps its own tables and checkpoint: jobs started at the same time never share a stream's state.
 
 
 def _base(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> str:
@@ -275,19 +271,19 @@ def _base(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) ->
 
 
 def run_stream_purchase_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    base = _base(spark, data_dir, "stream", out_dir)
+    base = _base(spark, data_dir, "stream_purchase_ingest", out_dir)
     run_stream(spark, data_dir, base)
     return kept_purchases(spark, base)
 
 
 def run_stream_monthly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    base = _base(spark, data_dir, "stream", out_dir)
+    base = _base(spark, data_dir, "stream_monthly_sales", out_dir)
     run_stream(spark, data_dir, base)
     return monthly_sales_table(spark, base)
 
 
 def run_stream_quality_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    base = _base(spark, data_dir, "stream", out_dir)
+    base = _base(spark, data_dir, "stream_quality_rates", out_dir)
     run_stream(spark, data_dir, base)
     return quality_rates_table(spark, base)
 

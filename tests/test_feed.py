@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,16 @@ def test_slices_write_few_files(spark):
     assert blocks <= len(files) <= blocks + 8
     feed.merge_slice(batch, 1, base)
     assert feed.kept_purchases(spark, base).count() == blocks * 50
+
+
+def test_stream_jobs_run_at_the_same_time(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="retailfold-streams-")
+    jobs = {
+        feed.run_stream_purchase_ingest: CLEAN_PURCHASES_SQL,
+        feed.run_stream_monthly_sales: feed.STREAM_MONTHLY_SALES_SQL,
+        feed.run_stream_quality_rates: feed.STREAM_QUALITY_RATES_SQL,
+    }
+    with ThreadPoolExecutor(3) as pool:
+        results = list(pool.map(lambda job: job(spark, sf0001, out), jobs))
+    for result, sql in zip(results, jobs.values()):
+        assert_same_rows(result, sql, sf0001)
