@@ -19,15 +19,15 @@ from retailfold.session import build_session
 from retailfold.sources import tables
 
 
-def job_parameters(job: str, settings: list[str]) -> dict[str, int | dt.date]:
+def job_parameters(job: str, settings: list[str]) -> dict[str, int | dt.date | str]:
     """The values of ``NAME=VALUE`` settings, each of the type of the parameter's default in the job."""
-    defaults = {name: p.default for name, p in inspect.signature(JOBS[job]).parameters.items() if isinstance(p.default, int | dt.date)}
+    defaults = {name: p.default for name, p in inspect.signature(JOBS[job]).parameters.items() if isinstance(p.default, int | dt.date | str)}
     out = {}
     for setting in settings:
         name, _, value = setting.partition("=")
         if name not in defaults:
             raise ValueError(f"{job} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
-        out[name] = dt.date.fromisoformat(value) if isinstance(defaults[name], dt.date) else int(value)
+        out[name] = dt.date.fromisoformat(value) if isinstance(defaults[name], dt.date) else type(defaults[name])(value)
     return out
 
 

@@ -10,7 +10,7 @@ from retailfold.sources.schemas import SCHEMAS
 
 # one-row answers that must still hold a row when there is no data
 ONE_ROW = {"nps", "quality_report", "violation_rate", "revenue_summary", "most_frequent_buyer", "median_tax"}
-FIXED_ROWS = {"uniqueness_check": 2, "rfm_rank_matrix": 5, "rfm_rank_matrix_by_users": 5, "load_typed_tables": 3, "z_chart_calendar": 12}
+FIXED_ROWS = {"uniqueness_check": 2, "rfm_rank_matrix": 5, "rfm_rank_matrix_by_users": 5, "load_typed_tables": 3, "refresh_dashboard": 7, "z_chart_calendar": 12}
 
 
 @pytest.fixture(scope="module")
