@@ -29,6 +29,8 @@ PERCENT = 80
 HOT_SHARE = 1 / 256
 #: Texts and shingles packed into one row of the exchange, at most. A text's number there has 16 bits.
 PACK_TEXTS, PACK_SHINGLES = 50_000, 4_000_000
+#: Most texts read at once, however large Arrow batches are; texts of a pack are numbered with 16 bits.
+BATCH_TEXTS = 10_000
 TEXTS_PER_PART = 4_000
 #: Members of a group in one row, and rows compared at once.
 GROUP_MEMBERS, BLOCK_ROWS = 16, 1024
@@ -107,12 +109,12 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets, n = [], [], 0
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
             for block in row_blocks(batch, "text"):
                 ids += block.column("id").to_pylist()
                 sets += (new := shingle_sets(block.column("text")))
                 n += sum(map(len, new))
-                if n >= PACK_SHINGLES or len(ids) >= PACK_TEXTS - block.num_rows:
+                if n >= PACK_SHINGLES or len(ids) > PACK_TEXTS - BATCH_TEXTS:
                     yield pack(ids, sets)
                     ids, sets, n = [], [], 0
         if ids:

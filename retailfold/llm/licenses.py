@@ -57,7 +57,8 @@ EQUIVALENTS = {
 #: Every known text must match this, so that texts without it need no canonical form.
 MARKER = r"(?i)licen[sc]|permission|public domain|redistribution"
 
-_COPYRIGHT_LINE = r"(?m)^\W*(copyright\b\W*(\(c\)|©|<|\[|\d{4}|by\b)|\(c\)\W*\d|©).*$|^\W*all rights reserved\W*$"
+_SIGNS = r"[^\p{L}\p{N}\r\n]*"  # within one line
+_COPYRIGHT_LINE = rf"(?m)^{_SIGNS}(copyright\b{_SIGNS}(\(c\)|©|<|\[|\d{{4}}|by\b)|\(c\){_SIGNS}\d|©).*$|^{_SIGNS}all rights reserved{_SIGNS}$"
 #: Where the terms end; what follows tells how to apply them and is often left out.
 _END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _TITLE_LINE = r"\A\s*(the\s+)?(mit|isc|bsd\s+[23]-clause(\s+\W?\w+\W?)?)\s+licen[sc]e(\s+\(\w+\))?\s*\n"

@@ -9,6 +9,7 @@ is thresholded to find the content paths, and the element that holds them is the
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -42,8 +43,9 @@ THRESHOLD = 0.2
 
 
 class _Blocks(HTMLParser):
-    """Collects (path, elements, inside an article element, text, region) for every block of text.
+    """Collects (path, element, inside an article element, text, region) for every block of text.
 
+    Tag paths and elements are numbered, and each knows the one around it, so that deep pages stay cheap.
     A region is what elements with the same tag path and the same word of page furniture hold outside
     further furniture; region 0 is outside all furniture. Hidden text and that of ``DROPPED_TAGS`` is
     left out, except for forms, which may span the page.
@@ -51,18 +53,21 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], bool, str, int]] = []
+        self.blocks: list[tuple[int, int, bool, str, int]] = []
         self.open: list[tuple[str, int, int, bool]] = []  # tag, number of the element, region (-1 if dropped), in article
+        self.n_open: Counter[str] = Counter()
+        self.paths: dict[tuple[int, str], int] = {}  # (path around it, tag): path; 0 is the page itself
+        self.element_paths, self.parents, self.tags = [0], [0], [""]  # by element; 0 is the page itself
         self.text: list[tuple[int | None, str]] = []  # region (None: space for all), text
-        self.elements = 0
-        self.regions: dict[tuple, int] = {(): 0}  # (outer region, tag path, word of furniture): region
+        self.regions: dict[tuple, int] = {(): 0}  # (outer region, path, word of furniture): region
         self.with_article: set[int] = set()
 
     def end_block(self) -> None:
         if self.text:
             for region in dict.fromkeys(x[0] for x in self.text if x[0] is not None):
                 if text := " ".join("".join(x[1] for x in self.text if x[0] in (region, None)).split()):
-                    self.blocks.append((tuple(x[0] for x in self.open), tuple(x[1] for x in self.open), bool(self.open) and self.open[-1][3], text, region))
+                    element = self.open[-1][1] if self.open else 0
+                    self.blocks.append((self.element_paths[element], element, bool(self.open) and self.open[-1][3], text, region))
             self.text = []
 
     def close(self) -> None:
@@ -72,8 +77,18 @@ class _Blocks(HTMLParser):
     def pop_to(self, at: int) -> None:
         if any(x[0] in BLOCK_TAGS for x in self.open[at:]):
             self.end_block()
+        self.drop_from(at)
+
+    def drop_from(self, at: int) -> None:
+        self.n_open.subtract(x[0] for x in self.open[at:])
         del self.open[at:]
 
+    def parse_html_declaration(self, i: int) -> int:
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:  # not a declaration that the parser knows: browsers read it as a comment
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append((None, " "))
@@ -85,7 +100,7 @@ class _Blocks(HTMLParser):
             self.end_block()
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == "p":
-                    del self.open[i:]
+                    self.drop_from(i)
                     break
                 if self.open[i][0] in BLOCK_TAGS:
                     break
@@ -99,16 +114,20 @@ class _Blocks(HTMLParser):
         if tag in ("td", "th"):
             self.text.append((None, " "))
         region, inside = (self.open[-1][2], self.open[-1][3]) if self.open else (0, False)
-        self.elements += 1
+        around = self.open[-1][1] if self.open else 0
         if region >= 0:
             own = dict(attrs)
             if self.is_dropped(tag, own):
                 region = -1
             elif word := self.furniture(tag, own, inside):
-                region = self.regions.setdefault((region, tuple(x[0] for x in self.open), word), len(self.regions))
+                region = self.regions.setdefault((region, self.element_paths[around], word), len(self.regions))
             elif tag in ("article", "main"):
                 self.with_article.add(region)
-        self.open.append((tag, self.elements, region, inside or tag in ("article", "main")))
+        self.open.append((tag, len(self.parents), region, inside or tag in ("article", "main")))
+        self.n_open[tag] += 1
+        self.element_paths.append(self.paths.setdefault((self.element_paths[around], tag), len(self.paths) + 1))
+        self.parents.append(around)
+        self.tags.append(tag)
 
     def is_dropped(self, tag: str, attrs: dict[str, str | None]) -> bool:
         return (tag in DROPPED_TAGS and tag != "form") or "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
@@ -135,6 +154,8 @@ class _Blocks(HTMLParser):
             self.text.append((None, " "))
         if tag in BLOCK_TAGS:
             self.end_block()
+        if not self.n_open[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.pop_to(i)
@@ -173,7 +194,19 @@ class _Blocks(HTMLParser):
         return found
 
 
-def path_scores(paths: list[tuple[str, ...]], texts: list[str]) -> np.ndarray:
+def shared_depths(parents: list[int], chain: list[int], elements: list[int]) -> list[int]:
+    """For each element, how many of ``chain``, elements from the outermost inwards, hold it."""
+    depth = {0: 0} | {element: i + 1 for i, element in enumerate(chain)}
+    for element in elements:
+        passed = []
+        while element not in depth:
+            passed.append(element)
+            element = parents[element]
+        depth.update(dict.fromkeys(passed, depth[element]))
+    return [depth[element] for element in elements]
+
+
+def path_scores(paths: list[int], texts: list[str]) -> np.ndarray:
     """The fused tag-path ratio of every block, from the totals of its path smoothed over its neighbours."""
     number = {p: i for i, p in enumerate(dict.fromkeys(paths))}
     path = np.array([number[p] for p in paths])
@@ -207,15 +240,18 @@ def main_text(html: str | None) -> str:
     paths, elements, _, texts, _ = zip(*blocks, strict=True)
     score = path_scores(list(paths), list(texts))
     content = np.flatnonzero(score >= THRESHOLD * score.max())
-    shared = elements[content[0]]
-    for i in content[1:]:
-        shared = shared[: next((k for k, (a, b) in enumerate(zip(shared, elements[i], strict=False)) if a != b), min(len(shared), len(elements[i])))]
-    tags = paths[content[0]][: len(shared)]
+    chain, element = [], elements[content[0]]
+    while element:
+        chain.append(element)
+        element = parser.parents[element]
+    shared = chain[::-1][: min(shared_depths(parser.parents, chain[::-1], [elements[i] for i in content]))]
+    tags = [parser.tags[e] for e in shared]
     if holder := next((tag for tag in ("article", "main") if tag in tags), None):
         shared = shared[: tags.index(holder) + 1]
     elif len(content) == 1 and len(shared) > 1:
         shared = shared[:-1]
-    return "\n".join(text for own, text in zip(elements, texts, strict=True) if own[: len(shared)] == shared)
+    depths = shared_depths(parser.parents, shared, list(elements))
+    return "\n".join(text for depth, text in zip(depths, texts, strict=True) if depth == len(shared))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

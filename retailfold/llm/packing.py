@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -39,6 +40,9 @@ END_ID = 0
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space of a length at which the pattern still works, by the same definition as ``\s`` there.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Ranks and special tokens of a byte-level BPE tokenizer file.
@@ -53,6 +57,19 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(spelt[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}, special
 
 
+def encode_text(encoding: tiktoken.Encoding, spaces: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text; ``spaces`` has the same vocabulary but never splits white space. The split pattern cannot match very long runs of white space, so these are cut out here.
+
+    Like the pattern, this leaves the last character of a run to the word behind it.
+    """
+    out, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        out += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"), spaces.encode_to_numpy(text[run.start() : end])]
+        at = end
+    return np.concatenate([*out, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
@@ -226,12 +243,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
         """Whole sequences of single documents, and each document's rest, which has no sequence yet."""
         ranks, special = vocabulary.value
         encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens=special)
         sequence = TaskContext.get().partitionId() << 38
         for batch in batches:
             for part in row_blocks(batch, "text", 1 << 20):
                 rows, rests = [], []
                 for number, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype(kind)
+                    ids = np.append(encode_text(encoding, spaces, text.as_py() or ""), END_ID).astype(kind)
                     for at in range(0, len(ids), SEQUENCE):
                         piece = ids[at : at + SEQUENCE]
                         whole = len(piece) == SEQUENCE

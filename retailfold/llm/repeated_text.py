@@ -20,15 +20,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from retailfold.llm.groups import runs
 from retailfold.llm.words import mix, row_blocks, text_bytes
 from retailfold.sources.tables import materialize
 
 LENGTH = 400
 #: Length of the short strings that give keys.
 KEY_BYTES = 32
-#: Longest piece of text handled at once; longer texts are read in overlapping pieces.
-PIECE_BYTES = 1 << 21
+#: Longest piece of text handled at once, which takes about 100 times its size; longer texts are read in overlapping pieces.
+PIECE_BYTES = 1 << 18
+#: Suffixes in one index. Equal ones share a key, so a task starts a new index between two keys.
+INDEX_SUFFIXES = 1 << 20
 #: Stretches with one key that are indexed by one task; keys with more are divided by fingerprint.
 KEY_STRETCHES = 20_000
 
@@ -149,6 +153,45 @@ class SuffixIndex:
         return np.sort(np.concatenate([np.zeros(0, np.int64), *[numbers[flags] for _, numbers, flags in self.levels]]))
 
 
+class Stretches:
+    """The indexed suffixes of stretches of text, and where each stretch comes from."""
+
+    def __init__(self, length: int) -> None:
+        self.length, self.total, self.family = length, 0, SuffixIndex()
+        self.ids, self.starts, self.bases = [], [], []
+
+    def __len__(self) -> int:
+        return self.total
+
+    def add(self, part: pa.RecordBatch) -> None:
+        data, offsets = text_bytes(part.column("text"))
+        n = np.diff(offsets) - self.length + 1
+        own = np.repeat(np.arange(len(n)), n)
+        at = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n) + offsets[own]
+        prints = Fingerprints(data).of(at, at + self.length)
+        parts, share = (part.column(c).to_numpy(zero_copy_only=False) for c in ("parts", "share"))
+        mine = (prints % parts[own].astype(np.uint64)).astype(np.int64) == share[own]
+        self.family.add(prints[mine], (np.arange(len(own)) + self.total)[mine])
+        is_open = part.column("open").to_numpy(zero_copy_only=False)
+        self.ids.append(np.where(is_open, part.column("id").to_numpy(), 0))
+        self.starts.append(np.where(is_open, part.column("first").to_numpy(), -1))
+        self.bases.append(np.cumsum(n) - n + self.total)
+        self.total += len(own)
+
+    def repeated(self) -> pa.RecordBatch:
+        """(id, first, last): ranges of starts of repeated suffixes, for stretches that are still open."""
+        ids, starts, bases = map(np.concatenate, (self.ids, self.starts, self.bases))
+        numbers = self.family.repeated()
+        own = np.searchsorted(bases, numbers, side="right") - 1
+        there = starts[own] >= 0
+        numbers, own = numbers[there], own[there]
+        cuts = np.concatenate([[True], (numbers[1:] != numbers[:-1] + 1) | (own[1:] != own[:-1])]) if len(numbers) else np.zeros(0, bool)
+        first = np.flatnonzero(cuts)
+        last = np.append(first[1:], len(numbers))[: len(first)] - 1
+        base = starts[own] - bases[own]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (ids[own[first]], (numbers + base)[first], (numbers + base)[last]))), names=["id", "first", "last"])
+
+
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """(id, first, last): ranges of starts in the texts (id, text) from which ``length`` bytes also start elsewhere.
 
@@ -187,39 +230,21 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
                 )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Index all suffixes of a task's stretches; give the repeated ones as ranges."""
-        family, ids, starts, bases, total = SuffixIndex(), [], [], [], 0
-        for batch in batches:
-            for part in row_blocks(batch, "text", PIECE_BYTES):
-                data, offsets = text_bytes(part.column("text"))
-                n = np.diff(offsets) - length + 1
-                own = np.repeat(np.arange(len(n)), n)
-                at = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n) + offsets[own]
-                prints = Fingerprints(data).of(at, at + length)
-                parts, share = (part.column(c).to_numpy(zero_copy_only=False) for c in ("parts", "share"))
-                mine = (prints % parts[own].astype(np.uint64)).astype(np.int64) == share[own]
-                family.add(prints[mine], (np.arange(len(own)) + total)[mine])
-                is_open = part.column("open").to_numpy(zero_copy_only=False)
-                ids.append(np.where(is_open, part.column("id").to_numpy(), 0))
-                starts.append(np.where(is_open, part.column("first").to_numpy(), -1))
-                bases.append(np.cumsum(n) - n + total)
-                total += len(own)
-        if not total:
-            return
-        ids, starts, bases = map(np.concatenate, (ids, starts, bases))
-        numbers = family.repeated()
-        own = np.searchsorted(bases, numbers, side="right") - 1
-        there = starts[own] >= 0
-        numbers, own = numbers[there], own[there]
-        cuts = np.concatenate([[True], (numbers[1:] != numbers[:-1] + 1) | (own[1:] != own[:-1])]) if len(numbers) else np.zeros(0, bool)
-        first = np.flatnonzero(cuts)
-        last = np.append(first[1:], len(numbers))[: len(first)] - 1
-        base = starts[own] - bases[own]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, (ids[own[first]], (numbers + base)[first], (numbers + base)[last]))), names=["id", "first", "last"])
+        """Index the suffixes of a task's stretches, which come sorted by key; give the repeated ones as ranges."""
+        stock = Stretches(length)
+        for run in runs(batches, "key"):
+            if len(stock) > INDEX_SUFFIXES:
+                yield stock.repeated()
+                stock = Stretches(length)
+            for batch in run.to_batches():
+                for part in row_blocks(batch, "text", PIECE_BYTES):
+                    stock.add(part)
+        if len(stock):
+            yield stock.repeated()
 
     segments = texts.join(wanted, "id").mapInArrow(cut, "id long, first long, key long, open boolean, parts int, text binary")
     segments = segments.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return settled.unionByName(segments.repartition("key", "share").mapInArrow(index, "id long, first long, last long"))
+    return settled.unionByName(segments.repartition("key", "share").sortWithinPartitions("key", "share").mapInArrow(index, "id long, first long, last long"))
 
 
 def covered(ranges: list[dict], length: int) -> list[tuple[int, int]]:
@@ -244,27 +269,30 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, text: str = "text", k
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     others = [c for c in docs.columns if c not in (text, *added)]
-    rows = docs.select(*others, F.coalesce(docs[text].cast("string"), F.lit("")).alias("text")).withColumn("_text_id", F.xxhash64("text"))
-    texts = rows.select(F.col("_text_id").alias("id"), "text")
-    ranges = repeated_ranges(texts, length).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    # own names for the pass through Python, which may clash with none
+    rows = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(others)], F.coalesce(docs[text].cast("string"), F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
+    ranges = repeated_ranges(rows.select("id", "text"), length).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for value, own, number in zip(batch.column("text"), batch.column("ranges"), batch.column("id"), strict=True):
+            for value, own in zip(batch.column("text"), batch.column("ranges"), strict=True):
                 whole = value.as_py().encode()
-                runs = covered(own.as_py() or [], length)
-                kept = b"".join(whole[a:b] for a, b in zip([0, *[r[1] for r in runs]], [*[r[0] for r in runs], len(whole)], strict=True))
-                out.append((number.as_py(), len(whole), len(whole) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if keep_text else None))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)] if out else [pa.array([], t) for t in types], names=["id", *added, "kept"])
+                gone = covered(own.as_py() or [], length)
+                kept = b"".join(whole[a:b] for a, b in zip([0, *[r[1] for r in gone]], [*[r[0] for r in gone], len(whole)], strict=True))
+                out.append((kept.decode(errors="ignore") if keep_text else None, len(whole), len(whole) - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
+            types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)] if out else [pa.array([], t) for t in types]
+            passed = [f"c{i}" for i in range(len(others))]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in passed], *columns], names=[*passed, "kept", *added])
 
-    cut_texts = texts.join(ranges, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-    result = rows.drop("text").join(cut_texts.dropDuplicates(["id"]).withColumnRenamed("id", "_text_id"), "_text_id")
-    return result.select(*others, *([F.col("kept").alias(text)] if keep_text else []), *added)
+    schema = T.StructType([T.StructField(f"c{i}", docs.schema[c].dataType) for i, c in enumerate(others)])
+    for name, kind in zip(["kept", *added], [T.StringType(), *[T.LongType()] * 3, T.StringType()], strict=True):
+        schema = schema.add(name, kind)
+    result = rows.join(ranges, "id", "left").drop("id").mapInArrow(cut, schema)
+    return result.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(others)], *([F.col("kept").alias(text)] if keep_text else []), *added)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing repeated passages of 400 bytes leaves of every document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated(docs, keep_text=False)
+    """What removing repeated passages of 400 bytes leaves of every document, with the text that is left."""
+    return remove_repeated(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))

@@ -114,3 +114,18 @@ def test_components_of_chains(spark):
     found = {r["node"]: r["component"] for r in groups.components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys((99, 100, 101), 99)}
     assert groups.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_similar_texts_in_very_large_arrow_batches(spark):
+    """More texts in one batch than the numbers of a pack; every text has one close copy far from it."""
+    half = 40_000
+    number = F.col("id") % half
+    words = F.array(*[F.concat(F.lit("w"), (number * 31 + i).cast("string")) for i in range(24)])
+    text = F.concat_ws(" ", words, F.when(F.col("id") >= half, "more"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
+    try:
+        docs = spark.range(2 * half, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+        wrong = jaccard_join.join_similar(docs).where(F.col("component_id") != F.col("doc_id") % half).count()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert wrong == 0

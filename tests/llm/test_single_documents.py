@@ -7,7 +7,9 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from retailfold.llm import licenses, main_text, mixing, ngrams, packing, quality_network, quality_rules, sharding, words
 
@@ -216,3 +218,28 @@ def test_packing_puts_similar_documents_together(spark, monkeypatch):
     own = pieces[pieces.doc_id < 600]
     same = own.groupby(["sequence_id", own.doc_id % 60]).size()
     assert (same**2).sum() / (own.groupby("sequence_id").size() ** 2).sum() > 0.6
+
+
+def test_only_the_whole_text_is_a_licence(spark):
+    terms = dict(licenses.known_licenses())["MIT"]
+    prose = "Это просто текст.\n" * 3000
+    rows = [(1, terms), (2, "Copyright (c) 2020 Ada\n\n" + terms), (3, prose + "Copyright (c) 2020 Ada\n" + terms)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.license_id for r in found.collect()} == {1: "MIT", 2: "MIT", 3: None}
+
+
+def test_broken_and_deep_pages():
+    assert main_text.main_text("<p>One, two.</p><![foo[x]]><p>Three, four.</p><![ x ]><p>Five.") == "One, two.\nThree, four.\nFive."
+    deep = "<div>x" * 20_000 + "<p>" + "Hello, world. " * 20_000
+    assert main_text.main_text(deep).endswith("Hello, world.")
+    assert main_text.main_text("<b>x" * 20_000 + "</i>" * 20_000) == "x" * 20_000
+
+
+def test_white_space_of_any_length_is_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ranks, special = packing.read_vocabulary(path)
+    plain, spaces = (tiktoken.Encoding("test", pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in (packing.SPLIT_PATTERN, r"\s+"))
+    library = Tokenizer.from_file(path)
+    for text in (" " * 12_000 + "word", "a" + "\n" * 11_000, "a " + " \n" * 6000 + "b", "x" + "\t" * 10_001 + "  7", "\x1c" * 12_000 + "a"):
+        assert packing.encode_text(plain, spaces, text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(packing.encode_text(plain, spaces, " " * 1_000_000 + "b")) == 1_000_000
