@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailfold.llm.groups import runs
 from retailfold.llm.words import mix, row_blocks, text_bytes
 from retailfold.sources.tables import materialize
 
@@ -33,6 +32,8 @@ KEY_BYTES = 32
 PIECE_BYTES = 1 << 18
 #: Suffixes in one index. Equal ones share a key, so a task starts a new index between two keys.
 INDEX_SUFFIXES = 1 << 20
+#: Stretches (of about 600 bytes) that are added to an index at once.
+INDEX_ROWS = 1000
 #: Stretches with one key that are indexed by one task; keys with more are divided by fingerprint.
 KEY_STRETCHES = 20_000
 
@@ -131,9 +132,9 @@ class SuffixIndex:
         new = self.merged([np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)], [prints, numbers, np.zeros(len(prints), bool)])
         for level in self.levels:
             at = np.minimum(np.searchsorted(level[0], new[0]), len(level[0]) - 1)
-            new[2] |= level[0][at] == new[0]
-            at = np.minimum(np.searchsorted(new[0], level[0]), len(new[0]) - 1)
-            level[2] |= new[0][at] == level[0]
+            found = level[0][at] == new[0]
+            new[2] |= found
+            level[2][at[found]] = True  # further equal entries of the level have been marked when they met
         while self.levels and len(self.levels[-1][0]) <= 2 * len(new[0]):
             new = self.merged(self.levels.pop(), new)
         if len(new[0]):
@@ -164,6 +165,8 @@ class Stretches:
         return self.total
 
     def add(self, part: pa.RecordBatch) -> None:
+        if not part.num_rows:
+            return
         data, offsets = text_bytes(part.column("text"))
         n = np.diff(offsets) - self.length + 1
         own = np.repeat(np.arange(len(n)), n)
@@ -231,14 +234,16 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Index the suffixes of a task's stretches, which come sorted by key; give the repeated ones as ranges."""
-        stock = Stretches(length)
-        for run in runs(batches, "key"):
-            if len(stock) > INDEX_SUFFIXES:
+        stock, last = Stretches(length), None
+        for part in (b.slice(at, INDEX_ROWS) for b in batches for at in range(0, b.num_rows, INDEX_ROWS)):
+            keys = part.column("key").to_numpy()
+            if len(stock) > INDEX_SUFFIXES and keys[-1] != last:
+                same = int(np.argmax(keys != last))  # the rest of the key that is being indexed
+                stock.add(part.slice(0, same))
                 yield stock.repeated()
-                stock = Stretches(length)
-            for batch in run.to_batches():
-                for part in row_blocks(batch, "text", PIECE_BYTES):
-                    stock.add(part)
+                stock, part = Stretches(length), part.slice(same)
+            stock.add(part)
+            last = keys[-1]
         if len(stock):
             yield stock.repeated()
 
