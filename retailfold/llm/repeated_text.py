@@ -198,7 +198,8 @@ class Stretches:
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """(id, first, last): ranges of starts in the texts (id, text) from which ``length`` bytes also start elsewhere.
 
-    Rows with the same id must hold equal texts; both count, so their suffixes are repeated.
+    Rows with the same id must hold equal texts; both count, so their suffixes are repeated. Further
+    columns are not used, but stay in the exchange of the texts, so that a caller's join by id can reuse it.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +210,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
                 columns = [ids[rows[row]], first + start, last + start, key.view(np.int64), whole.view(np.int64), inner]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["id", "first", "last", "key", "whole", "inner"])
 
-    found = materialize(texts.mapInArrow(scan, "id long, first long, last long, key long, whole long, inner boolean"))
+    found = materialize(texts.select("id", "text").mapInArrow(scan, "id long, first long, last long, key long, whole long, inner boolean"))
     kinds = found.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "inner")).alias("one"))
     keys = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
     kinds = materialize(kinds.join(keys, "key", "left").where("n > 1 or kinds > 1 or one.inner"))
@@ -276,7 +277,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, text: str = "text", k
     others = [c for c in docs.columns if c not in (text, *added)]
     # own names for the pass through Python, which may clash with none
     rows = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(others)], F.coalesce(docs[text].cast("string"), F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
-    ranges = repeated_ranges(rows.select("id", "text"), length).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    ranges = repeated_ranges(rows, length).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
