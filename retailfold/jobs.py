@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailfold.plans import affinity, approx, basics, customers, dashboard, hygiene, predictions, profiles, segments, trends
+from retailfold.plans import affinity, approx, basics, customers, dashboard, hygiene, identities, predictions, profiles, segments, trends
 from retailfold.streaming import feed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -116,6 +116,7 @@ JOBS: dict[str, Job] = {
     "partner_revenue": customers.run_partner_revenue,
     "recommend_products": customers.run_recommend_products,
     "audit_purchases": customers.run_audit_purchases,
+    "duplicate_people": identities.run_duplicate_people,
     # predictions
     "demand_forecast": predictions.run_demand_forecast,
     "repurchase_score": predictions.run_repurchase_score,
@@ -218,6 +219,7 @@ DESCRIPTIONS: dict[str, str] = {
     "partner_revenue": "Members of each partner programme and their purchases since joining",
     "recommend_products": "For each customer, ten catalogue products they have not bought, by similar purchases",
     "audit_purchases": "Purchases with unknown references or impossible amounts, with the rule each breaks",
+    "duplicate_people": "People who may be stored under several ids, by equal or nearly equal names",
     "demand_forecast": "Expected purchases of each product in each of the next six months",
     "repurchase_score": "Probability that each customer buys again within 30 days",
     "stream_purchase_ingest": "Purchase feed stream into the cleaned purchase table, restart-safe",

@@ -15,8 +15,8 @@ SHARED_SQL = {
     "incremental_load_purchases": ("retailfold.plans.hygiene", "CLEAN_PURCHASES_SQL"),
     "drop_missing": ("retailfold.plans.hygiene", "DROP_MISSING_SQL"),
 }
-# no exact reference: approximate or learned by design, or any rows allowed
-WITHOUT_SQL = {"approx_total_quartiles", "approx_distinct_buyers", "approx_spend_quantiles", "purchase_preview", "demand_forecast", "repurchase_score"}
+# no exact reference query: approximate or learned by design, any rows allowed, or compared in a test of its own
+WITHOUT_SQL = {"approx_total_quartiles", "approx_distinct_buyers", "approx_spend_quantiles", "purchase_preview", "demand_forecast", "repurchase_score", "duplicate_people"}
 
 
 def reference_sql(name: str) -> str:
