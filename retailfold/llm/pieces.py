@@ -24,6 +24,8 @@ from retailfold.llm.words import row_blocks, text_bytes
 
 #: Bytes of text encoded at once; bounds the temporary arrays, also for longer texts.
 BLOCK_BYTES = 1 << 21
+#: Ids decoded at once, or those of one row if it has more.
+DECODED_IDS = 1 << 18
 #: Words of more characters are encoded one by one with a queue of pairs: one join a round would take too many rounds.
 LONG_WORD = 64
 
@@ -309,8 +311,9 @@ def decode_documents(encoded: DataFrame, model_path: str, doc_id: str = "doc_id"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            block = batch.column("ids").offsets.to_numpy()[:-1] // DECODED_IDS
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a):
                 lists = part.column("ids")
                 offsets = lists.offsets.to_numpy().astype(np.int64)
                 text = decode_ids(model, lists.flatten().fill_null(-1).to_numpy().astype(np.int64), offsets - offsets[0])
