@@ -57,12 +57,24 @@ PARTNER_MEMBERS = T.StructType(
     ]
 )
 
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType(), False),
+        T.StructField("ts", T.TimestampNTZType(), True),
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("event_type", T.StringType(), True),
+        T.StructField("value", T.DoubleType(), True),
+        T.StructField("props", T.StringType(), True),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "products": PRODUCTS,
     "people": PEOPLE,
     "qualification_sheet": QUALIFICATION_SHEET,
     "partner_members": PARTNER_MEMBERS,
+    "events": EVENTS,
 }
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASES.fields]

@@ -30,6 +30,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailfold.functions.columns import MONEY_SUM, month_number, month_text
 from retailfold.operators.cleaning import PURCHASE_PICK_ORDER, keep_first_per_key, split_purchases
@@ -42,6 +43,8 @@ IDS = "purchase_ids"
 MONTHLY = "monthly_parts"
 QUALITY = "quality_parts"
 RUNS = "_runs"
+#: Columns of the tables kept in id blocks. A slice without rows leaves them without files that could tell.
+BLOCK_COLUMNS = {KEPT: PURCHASES.fields, IDS: [PURCHASES["id"], T.StructField("first_loaded_at", T.TimestampNTZType())]}
 
 
 # Id tables are partitioned by id block. Purchase ids rise with purchase time
@@ -60,7 +63,6 @@ def _history(spark: SparkSession, base: str, name: str, before: int, blocks: tup
     if df is None:
         return None
     df = df.where(F.col("seq") < before)
-    # slices without rows leave no block folders
     return df.where(F.col("id_block").between(*blocks)) if "id_block" in df.columns else df
 
 
@@ -139,7 +141,12 @@ def merge_slice(batch: DataFrame, seq: int, base: str) -> None:
 
 def _read_all(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     path = os.path.join(base, name)
-    return spark.read.parquet(path) if tables.path_exists(spark, path) else None
+    if not tables.path_exists(spark, path):
+        return None
+    if name in BLOCK_COLUMNS:
+        parts = [T.StructField("seq", T.IntegerType()), T.StructField("id_block", T.LongType())]
+        return spark.read.schema(T.StructType(BLOCK_COLUMNS[name] + parts)).parquet(path)
+    return spark.read.parquet(path)
 
 
 def kept_purchases(spark: SparkSession, base: str) -> DataFrame:
@@ -264,32 +271,33 @@ def incremental_load(spark: SparkSession, purchases: DataFrame, base: str) -> in
 # Every job keeps its own tables and checkpoint: jobs started at the same time never share a stream's state.
 
 
-def _base(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> str:
+def state_dir(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> str:
+    """The folder of one job's tables and checkpoint for one input folder."""
     root = out_dir or tables.output_dir(spark)
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return os.path.join(root, kind, tag)
 
 
 def run_stream_purchase_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    base = _base(spark, data_dir, "stream_purchase_ingest", out_dir)
+    base = state_dir(spark, data_dir, "stream_purchase_ingest", out_dir)
     run_stream(spark, data_dir, base)
     return kept_purchases(spark, base)
 
 
 def run_stream_monthly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    base = _base(spark, data_dir, "stream_monthly_sales", out_dir)
+    base = state_dir(spark, data_dir, "stream_monthly_sales", out_dir)
     run_stream(spark, data_dir, base)
     return monthly_sales_table(spark, base)
 
 
 def run_stream_quality_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    base = _base(spark, data_dir, "stream_quality_rates", out_dir)
+    base = state_dir(spark, data_dir, "stream_quality_rates", out_dir)
     run_stream(spark, data_dir, base)
     return quality_rates_table(spark, base)
 
 
 def run_incremental_load_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    base = _base(spark, data_dir, "incremental", out_dir)
+    base = state_dir(spark, data_dir, "incremental", out_dir)
     incremental_load(spark, tables.purchases(spark, data_dir), base)
     return kept_purchases(spark, base)
 

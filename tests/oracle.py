@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("purchases", "products", "people", "qualification_sheet", "partner_members")
+TABLES = ("purchases", "products", "people", "qualification_sheet", "partner_members", "events")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
