@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailfold.plans import affinity, approx, basics, customers, dashboard, hygiene, identities, predictions, profiles, segments, trends
-from retailfold.streaming import feed
+from retailfold.plans import affinity, approx, basics, customers, dashboard, hygiene, identities, ledger, predictions, profiles, segments, sequences, trends
+from retailfold.streaming import feed, visits
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -117,6 +117,11 @@ JOBS: dict[str, Job] = {
     "recommend_products": customers.run_recommend_products,
     "audit_purchases": customers.run_audit_purchases,
     "duplicate_people": identities.run_duplicate_people,
+    "buying_sequences": sequences.run_buying_sequences,
+    # ledger
+    "repair_purchases": ledger.run_repair_purchases,
+    "match_returns": ledger.run_match_returns,
+    "partner_uplift": ledger.run_partner_uplift,
     # predictions
     "demand_forecast": predictions.run_demand_forecast,
     "repurchase_score": predictions.run_repurchase_score,
@@ -125,10 +130,11 @@ JOBS: dict[str, Job] = {
     "stream_monthly_sales": feed.run_stream_monthly_sales,
     "stream_quality_rates": feed.run_stream_quality_rates,
     "incremental_load_purchases": feed.run_incremental_load_purchases,
+    "stream_visits": visits.run_stream_visits,
 }
 
 #: Jobs whose result is a table that they have written under another name.
-WRITE_THEIR_RESULT = {"clean_purchases", "clean_people", "stream_purchase_ingest", "incremental_load_purchases"}
+WRITE_THEIR_RESULT = {"clean_purchases", "clean_people", "stream_purchase_ingest", "incremental_load_purchases", "repair_purchases", "stream_visits"}
 
 DESCRIPTIONS: dict[str, str] = {
     "load_typed_tables": "Copy raw purchases, products and people into typed tables (schema-checked first, versioned loads); row counts",
@@ -220,6 +226,11 @@ DESCRIPTIONS: dict[str, str] = {
     "recommend_products": "For each customer, ten catalogue products they have not bought, by similar purchases",
     "audit_purchases": "Purchases with unknown references or impossible amounts, with the rule each breaks",
     "duplicate_people": "People who may be stored under several ids, by equal or nearly equal names",
+    "buying_sequences": "Chains of products that customers buy one after another, at most 30 days apart",
+    "repair_purchases": "Purchases with keying errors in their amounts corrected, and a log of every change",
+    "match_returns": "Which sale each returned unit came from",
+    "partner_uplift": "Whether members of a partner programme spend more after joining than people without one",
+    "stream_visits": "Visits of each user from the stream of site events, late events included",
     "demand_forecast": "Expected purchases of each product in each of the next six months",
     "repurchase_score": "Probability that each customer buys again within 30 days",
     "stream_purchase_ingest": "Purchase feed stream into the cleaned purchase table, restart-safe",

@@ -16,7 +16,7 @@ SHARED_SQL = {
     "drop_missing": ("retailfold.plans.hygiene", "DROP_MISSING_SQL"),
 }
 # no exact reference query: approximate or learned by design, any rows allowed, or compared in a test of its own
-WITHOUT_SQL = {"approx_total_quartiles", "approx_distinct_buyers", "approx_spend_quantiles", "purchase_preview", "demand_forecast", "repurchase_score", "duplicate_people"}
+WITHOUT_SQL = {"approx_total_quartiles", "approx_distinct_buyers", "approx_spend_quantiles", "purchase_preview", "demand_forecast", "repurchase_score", "duplicate_people", "buying_sequences", "match_returns"}
 
 
 def reference_sql(name: str) -> str:
