@@ -2,8 +2,9 @@
 
 A page's text nodes are grouped by their tag path, the tags from the root to the node. Article
 paragraphs share one path and hold much punctuated text per node; menus, links and notices hold
-little. The ratio of text to nodes, weighted by punctuation and smoothed over neighbouring nodes,
-is thresholded to find the content paths, and the element that holds them is the article.
+little. The ratio of text to nodes, weighted by punctuation, is smoothed over neighbouring nodes and
+fused with the path's own ratio. Paths above a threshold are content, and the innermost element that holds
+most of their text is the article, whatever it is called.
 """
 
 from __future__ import annotations
@@ -38,8 +39,12 @@ HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 #: Open elements that a start tag closes when they are the nearest of their kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that can hold an article, unlike single paragraphs.
+HOLDERS = frozenset("html body div section article main center table td form".split())
 #: A path is content when its fused ratio reaches this share of the page's largest.
 THRESHOLD = 0.2
+#: The article's element holds this share of the text on content paths; over a half, so that all such elements lie in each other.
+HELD = 0.6
 
 
 class _Blocks(HTMLParser):
@@ -194,20 +199,8 @@ class _Blocks(HTMLParser):
         return found
 
 
-def shared_depths(parents: list[int], chain: list[int], elements: list[int]) -> list[int]:
-    """For each element, how many of ``chain``, elements from the outermost inwards, hold it."""
-    depth = {0: 0} | {element: i + 1 for i, element in enumerate(chain)}
-    for element in elements:
-        passed = []
-        while element not in depth:
-            passed.append(element)
-            element = parents[element]
-        depth.update(dict.fromkeys(passed, depth[element]))
-    return [depth[element] for element in elements]
-
-
 def path_scores(paths: list[int], texts: list[str]) -> np.ndarray:
-    """The fused tag-path ratio of every block, from the totals of its path smoothed over its neighbours."""
+    """The fused ratio of every block's tag path: its own ratio of text to nodes, and that smoothed over neighbouring blocks."""
     number = {p: i for i, p in enumerate(dict.fromkeys(paths))}
     path = np.array([number[p] for p in paths])
     chars = np.array([len(t) for t in texts], float)
@@ -216,7 +209,26 @@ def path_scores(paths: list[int], texts: list[str]) -> np.ndarray:
     ratio = (np.bincount(path, chars) / nodes * (1 + np.bincount(path, marks) / nodes))[path]
     kernel = np.array([1, 2, 4, 2, 1], float)
     weight = np.convolve(np.ones(len(ratio)), kernel)[2:-2]
-    return np.convolve(ratio, kernel)[2:-2] / weight
+    fused = np.sqrt(ratio * np.convolve(ratio, kernel)[2:-2] / weight)
+    return (np.bincount(path, fused) / nodes)[path]
+
+
+def article_element(elements: list[int], chars: np.ndarray, parents: list[int], tags: list[str]) -> int:
+    """The innermost element that holds ``HELD`` of the content ``chars``, or the outermost article element around it; 0 is the whole page."""
+    held = np.bincount(elements, chars, minlength=len(parents))
+    least = HELD * held.sum()
+    for element in range(len(parents) - 1, 0, -1):  # an element's number is above that of the one around it
+        if held[element] >= least and tags[element] in HOLDERS:
+            break
+        held[parents[element]] += held[element]
+    else:
+        return 0
+    found = outer = element
+    while outer:
+        if tags[outer] in ("article", "main"):
+            found = outer
+        outer = parents[outer]
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -239,19 +251,12 @@ def main_text(html: str | None) -> str:
         return ""
     paths, elements, _, texts, _ = zip(*blocks, strict=True)
     score = path_scores(list(paths), list(texts))
-    content = np.flatnonzero(score >= THRESHOLD * score.max())
-    chain, element = [], elements[content[0]]
-    while element:
-        chain.append(element)
-        element = parser.parents[element]
-    shared = chain[::-1][: min(shared_depths(parser.parents, chain[::-1], [elements[i] for i in content]))]
-    tags = [parser.tags[e] for e in shared]
-    if holder := next((tag for tag in ("article", "main") if tag in tags), None):
-        shared = shared[: tags.index(holder) + 1]
-    elif len(content) == 1 and len(shared) > 1:
-        shared = shared[:-1]
-    depths = shared_depths(parser.parents, shared, list(elements))
-    return "\n".join(text for depth, text in zip(depths, texts, strict=True) if depth == len(shared))
+    chars = np.where(score >= THRESHOLD * score.max(), [len(t) for t in texts], 0)
+    article = article_element(list(elements), chars, parser.parents, parser.tags)
+    inside = [not article]
+    for element in range(1, len(parser.parents)):
+        inside.append(element == article or inside[parser.parents[element]])
+    return "\n".join(text for element, text in zip(elements, texts, strict=True) if inside[element])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -228,6 +228,17 @@ def test_only_the_whole_text_is_a_licence(spark):
     assert {r.doc_id: r.license_id for r in found.collect()} == {1: "MIT", 2: "MIT", 3: None}
 
 
+def test_tag_paths_find_articles_without_telling_names(monkeypatch):
+    links = "".join(f"<li><a>Read about thing number {i}</a></li>" for i in range(40))
+    page = f"<body><div><ul>{links}</ul></div><div>Now cheaper.</div><div><h2>A title</h2>{'<p>Some words, and more. They go on, and on.</p>' * 5}<p>Short.</p></div><div>&copy; somebody</div>"
+    article = "\n".join(["A title", *["Some words, and more. They go on, and on."] * 5, "Short."])
+    assert main_text.main_text(page) == article
+    cells = page.replace("Now cheaper.", "<p>Now cheaper.</p>").replace("<body>", "<body><table><tr>").replace("<div>", "<td>").replace("</div>", "</td>")
+    assert main_text.main_text(cells) == article
+    monkeypatch.setattr(main_text, "path_scores", lambda paths, texts: np.ones(len(texts)))
+    assert main_text.main_text(page) != article
+
+
 def test_broken_and_deep_pages():
     assert main_text.main_text("<p>One, two.</p><![foo[x]]><p>Three, four.</p><![ x ]><p>Five.") == "One, two.\nThree, four.\nFive."
     deep = "<div>x" * 20_000 + "<p>" + "Hello, world. " * 20_000
