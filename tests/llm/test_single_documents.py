@@ -229,9 +229,10 @@ def test_only_the_whole_text_is_a_licence(spark):
 
 
 def test_tag_paths_find_articles_without_telling_names(monkeypatch):
+    words = "Some words, and more. They go on, and on, as in most articles. Then they end, at last."
     links = "".join(f"<li><a>Read about thing number {i}</a></li>" for i in range(40))
-    page = f"<body><div><ul>{links}</ul></div><div>Now cheaper.</div><div><h2>A title</h2>{'<p>Some words, and more. They go on, and on.</p>' * 5}<p>Short.</p></div><div>&copy; somebody</div>"
-    article = "\n".join(["A title", *["Some words, and more. They go on, and on."] * 5, "Short."])
+    page = f"<body><div><ul>{links}</ul></div><div>Now cheaper.</div><div><h2>A title</h2>{f'<p>{words}</p>' * 5}<p>Short.</p></div><div>&copy; somebody</div>"
+    article = "\n".join(["A title", *[words] * 5, "Short."])
     assert main_text.main_text(page) == article
     cells = page.replace("Now cheaper.", "<p>Now cheaper.</p>").replace("<body>", "<body><table><tr>").replace("<div>", "<td>").replace("</div>", "</td>")
     assert main_text.main_text(cells) == article
