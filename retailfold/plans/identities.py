@@ -25,12 +25,15 @@ def near_names(names: DataFrame) -> DataFrame:
     Two such names become the same text when the right character is left out of one or both. So each
     name is looked up under itself and under itself less one character, which needs no comparison of all
     names with each other, and only those that meet are compared.
+
+    The keys are many times the names, which the planner's estimate leaves out: they are merged, as a
+    broadcast would pass all of them through the driver.
     """
     without = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
     keys = F.array_distinct(F.transform(F.array_append(without, F.col("name")), lambda text: F.xxhash64(text)))
     keyed = names.select("first", "name", F.explode(keys).alias("key"))
     other = keyed.select(F.col("first").alias("b"), F.col("name").alias("other"), "key")
-    met = keyed.join(other, "key").where(F.col("first") < F.col("b"))
+    met = keyed.join(other.hint("merge"), "key").where(F.col("first") < F.col("b"))
     return met.where(F.levenshtein("name", "other", 1) == 1).select(F.col("first").alias("a"), "b").distinct()
 
 
@@ -48,7 +51,8 @@ def duplicate_people(people: DataFrame, min_length: int = 12) -> DataFrame:
     grouped = names.join(groups, names["first"] == groups["node"], "left").select("name", "n", F.coalesce("group", "first").alias("group_id"))
     sizes = grouped.groupBy("group_id").agg(F.sum("n").alias("people")).where("people > 1")
     found = grouped.join(sizes, "group_id").select("name", "group_id", "people")
-    return persons.join(found, "name").select("person_id", "group_id", "people")
+    # persons grow with the table, whatever size the planner takes from the compressed files
+    return persons.join(found.hint("merge"), "name").select("person_id", "group_id", "people")
 
 
 def run_duplicate_people(spark: SparkSession, data_dir: str, min_length: int = 12) -> DataFrame:

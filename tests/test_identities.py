@@ -49,6 +49,15 @@ def test_equals_comparing_everyone(spark):
     assert sorted(map(tuple, identities.duplicate_people(people).collect())) == compared(rows)
 
 
+def test_people_and_their_keys_are_not_broadcast(spark):
+    rows = [(i, f"anna katharina ber{c}", None) for i, c in enumerate("gklm")]
+    people = spark.createDataFrame(rows, PEOPLE)
+    names = tables.materialize(people.selectExpr("id AS first", "name"))
+    for df in (identities.near_names(names), identities.duplicate_people(people)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert next(line for line in plan.splitlines() if "Join" in line).split("[")[0].endswith("SortMergeJoin ")
+
+
 def test_real_table(spark, sf0001):
     people = tables.people(spark, sf0001)
     rows = [(r.id, r.name) for r in people.collect()]
