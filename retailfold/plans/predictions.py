@@ -78,6 +78,10 @@ TAUGHT, HISTORY = 3, 12
 FEATURES = ("ever", "last_1", "last_3", "last_6", "last_12")
 
 
+#: Purchases that one task counts by buyer: it holds the figures of all their buyers at once.
+ROWS_PER_TASK = 1_000_000
+
+
 def buyer_periods(purchases: DataFrame, people: DataFrame, as_of: dt.date, days: int) -> DataFrame:
     """``user_id, n, older``: purchases of each known buyer by period of ``days`` days, counted back from ``as_of``."""
     end = F.lit(f"{as_of + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
@@ -85,8 +89,10 @@ def buyer_periods(purchases: DataFrame, people: DataFrame, as_of: dt.date, days:
     period = F.floor(F.datediff(F.lit(as_of), calendar_date("created_at")) / days)
     counts = [F.count_if(F.col("_period") == i) for i in range(periods)]
     past = purchases.where((F.col("created_at") < end) & F.col("user_id").isNotNull()).select("user_id", period.alias("_period"))
-    per_user = past.groupBy("user_id").agg(F.array(*counts).alias("n"), F.count_if(F.col("_period") >= periods).alias("older"))
-    return per_user.join(people.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
+    tasks = max(past.sparkSession.sparkContext.defaultParallelism, -(-past.count() // ROWS_PER_TASK))
+    per_user = past.repartition(tasks, "user_id").groupBy("user_id").agg(F.array(*counts).alias("n"), F.count_if(F.col("_period") >= periods).alias("older"))
+    known = people.select(F.col("id").alias("user_id")).repartition(tasks, "user_id").distinct()  # dealt alike, so that buyers stay where they are
+    return per_user.join(known.hint("merge"), "user_id", "left_semi")
 
 
 def _sum_of(first: int, periods: int) -> Column:

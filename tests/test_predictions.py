@@ -68,3 +68,11 @@ def test_scores_without_anything_to_learn(spark):
     assert [r.user_id for r in found] == [1]  # the other one first bought after the day
     assert 0 <= found[0].score <= 1
     assert predictions.repurchase_score(spark.createDataFrame([], PURCHASES), people).isEmpty()
+
+
+def test_no_task_counts_most_buyers(spark, monkeypatch):
+    monkeypatch.setattr(predictions, "ROWS_PER_TASK", 50, raising=False)
+    purchases = spark.range(2000).selectExpr("id AS user_id", "TIMESTAMP_NTZ '2020-05-01 10:00:00' AS created_at")
+    buyers = predictions.buyer_periods(purchases, spark.range(2000), predictions.AS_OF, 30)
+    tasks = [r["count"] for r in buyers.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) < 200
