@@ -28,10 +28,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group linked by similar texts; one row for each id and text."""
-    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))  # an id may stand on several texts
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # an id may stand on several texts
     found = jaccard_join.join_similar(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "n_shingles", "_group")
-    first = found.join(rows.select("_row", "doc_id"), "_row").groupBy("_group").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    ids = rows.select("_row", "doc_id").distinct()
+    first = found.join(ids, "_row").groupBy("_group").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    # copies of a row go last, so that texts are moved once
+    return rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

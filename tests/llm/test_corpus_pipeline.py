@@ -33,6 +33,12 @@ def test_one_of_similar_documents_stays(spark, docs):
     assert corpus_pipeline.keep_one_of_similar(spark, docs([]), "").count() == 0
 
 
+def test_texts_are_not_moved_to_find_copies_of_rows(spark, docs):
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs([(1, "a b c"), (1, "a b c"), (2, "d")]), "")
+    assert "hashpartitioning(doc_id" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.text for r in kept.collect()) == ["a b c", "d"]
+
+
 def test_repeated_passages_go_and_the_rest_stays(spark, docs):
     passage = " ".join(words(3, 80))
     own = [" ".join(words(s)) for s in (4, 5, 6)]
