@@ -28,10 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Measures = Callable[[np.ndarray, float, np.ndarray], tuple[np.ndarray, ...]]
 #: Pairs of items in a cell, on average.
 PAIRS_PER_CELL = 400_000_000
-#: Weights that a cell holds to meet its other items, on average.
-WEIGHTS_PER_CELL = 4_000_000
+#: Weights that a cell holds on either side, on average.
+WEIGHTS_PER_CELL = 16_000_000
 #: Pairs given out at once, at least.
 PAIRS_AT_ONCE = 1 << 16
+#: Groups that share more items with a cell are summed one by one, smaller ones together.
+LARGE_GROUP = 500
 
 
 def _lists(side: pa.Table) -> tuple[np.ndarray, ...]:
@@ -42,19 +44,40 @@ def _lists(side: pa.Table) -> tuple[np.ndarray, ...]:
     return side["item"].to_numpy(), side["total"].to_numpy(), offsets, *[c.to_numpy() for c in flat]
 
 
-def _cell(left: pa.Table, right: pa.Table, measures: Measures, include_zero: bool) -> Iterator[tuple[np.ndarray, ...]]:
-    """``item_a, item_b`` and the measures for each item of ``left`` with those of ``right``."""
+def _sums(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each item of ``left``, its total, and its sums with all items of ``right``."""
     a, total_a, offsets_a, groups_a, weights_a = _lists(left)
-    b, total_b, offsets_b, groups_b, weights_b = _lists(right)
+    b, _, offsets_b, groups_b, weights_b = _lists(right)
     order = np.argsort(groups_b, kind="stable")
-    members = np.repeat(np.arange(len(b)), np.diff(offsets_b))[order]
-    weights_b = weights_b[order]
-    first, last = (np.searchsorted(groups_b[order], groups_a, side).tolist() for side in ("left", "right"))
-    weights_a, total_b = weights_a.tolist(), total_b.astype(float)
-    for item, total, i, j in zip(a, total_a, offsets_a, offsets_a[1:], strict=False):
+    members = np.repeat(np.arange(len(b), dtype=np.int32), np.diff(offsets_b))[order]
+    groups_b, weights_b = groups_b[order], weights_b[order].astype(np.int64)
+    order = np.argsort(groups_a, kind="stable")  # a search in order stays in the processor's cache
+    first, size = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    first[order] = np.searchsorted(groups_b, groups_a[order])
+    size[order] = np.searchsorted(groups_b, groups_a[order], "right")
+    size -= first
+    met = size > 0
+    offsets_a = np.concatenate([[0], np.cumsum(met)])[offsets_a].tolist()
+    first, size, weights_a = first[met], size[met], weights_a[met].astype(np.int64)
+    for item, total, i, j in zip(a.tolist(), total_a.tolist(), offsets_a, offsets_a[1:], strict=False):
         dot = np.zeros(len(b), np.int64)
-        for w, x, y in zip(weights_a[i:j], first[i:j], last[i:j], strict=True):
-            dot[members[x:y]] += w * weights_b[x:y]  # a group has an item once
+        at, n, w = first[i:j], size[i:j], weights_a[i:j]
+        large = n > LARGE_GROUP
+        if large.any():
+            for x, m, v in zip(at[large].tolist(), n[large].tolist(), w[large].tolist(), strict=True):
+                dot[members[x : x + m]] += v * weights_b[x : x + m]  # a group has an item once
+            at, n, w = at[~large], n[~large], w[~large]
+        upto = np.cumsum(n)
+        if len(upto):
+            near = np.arange(upto[-1]) + np.repeat(at - upto + n, n)
+            np.add.at(dot, members[near], np.repeat(w, n) * weights_b[near])
+        yield item, total, dot
+
+
+def _cell(left: pa.Table, right: pa.Table, measures: Measures, include_zero: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """``item_a, item_b`` and the measures for each item of ``left`` with those of ``right``."""
+    b, total_b = right["item"].to_numpy(), right["total"].to_numpy().astype(float)
+    for item, total, dot in _sums(left, right):
         wanted = b != item
         if not include_zero:
             wanted &= dot != 0
@@ -76,49 +99,72 @@ def _together(parts: Iterator[tuple[np.ndarray, ...]], least: int) -> Iterator[l
         yield [np.concatenate(c) for c in zip(*held, strict=True)]
 
 
-def pair_grid(
-    df: DataFrame,
-    group: str,
-    item: str,
-    weight: str,
-    measures: Measures,
-    names: list[str],
-    *,
-    include_zero: bool,
-    pairs_per_cell: int = PAIRS_PER_CELL,
-    weights_per_cell: int = WEIGHTS_PER_CELL,
-) -> DataFrame:
-    """``item_a, item_b`` and the doubles ``names`` for every ordered pair of different items.
+def _dealt(df: DataFrame, group: str, item: str, weight: str, total: Column, pairs_per_cell: int, weights_per_cell: int) -> DataFrame:
+    """``is_left, item, total, groups, weights``: the lists of all items, with a partition for each cell.
 
-    ``df`` has one row for each group and item, with whole ids and positive whole weights. ``measures``
-    gets the sums over common groups of both weights' product, and the items' sums of weights. Pairs
-    without a common group have a sum of 0, and are left out without ``include_zero``.
+    ``total`` sums up an item's weights ``w``. A list goes to one row and one column of cells, so the grid
+    is about as high as wide.
     """
     rows = df.select(*[F.col(c).cast("long").alias(name) for c, name in ((group, "g"), (item, "item"), (weight, "w"))])
-    lists = materialize(rows.groupBy("item").agg(F.sum("w").alias("total"), F.collect_list(F.struct("g", "w")).alias("list")))
-    n, weights = lists.agg(F.count("*"), F.sum(F.size("list"))).first()
+    rows = rows.where("g IS NOT NULL AND item IS NOT NULL")
+    lists = materialize(rows.groupBy("item").agg(total.alias("total"), F.collect_list(F.struct("g", "w")).alias("list")))
+    largest = F.greatest(F.array_max("list.g"), -F.array_min("list.g"), F.array_max("list.w"))
+    n, weights, largest = lists.agg(F.count("*"), F.sum(F.size("list")), F.max(largest)).first()
     cells = max(2 * df.sparkSession.sparkContext.defaultParallelism, n * n // pairs_per_cell)
-    rights = math.ceil((weights or 1) / weights_per_cell)
-    lefts = math.ceil(cells / rights)
+    least = math.ceil((weights or 1) / weights_per_cell)
+    rights = max(least, math.isqrt(cells))
+    lefts = max(least, math.ceil(cells / rights))
 
     def block(blocks: int) -> Column:
         return F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
 
     def every(blocks: int) -> Column:
-        return F.explode(F.sequence(block(blocks), block(blocks) + (blocks - 1)))
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    values = ("item", "total", F.col("list.g").alias("groups"), F.col("list.w").alias("weights"))
+    kind = "array<int>" if (largest or 0) < 1 << 31 else "array<long>"
+    values = ("item", "total", F.col("list.g").cast(kind).alias("groups"), F.col("list.w").cast(kind).alias("weights"))
     sent = lists.select(block(lefts).alias("i"), every(rights).alias("j"), F.lit(True).alias("is_left"), *values)
     sent = sent.union(lists.select(every(lefts).alias("i"), block(rights).alias("j"), F.lit(False).alias("is_left"), *values))
-    columns = ["item_a", "item_b", *names]
+    return sent.repartitionById(lefts * rights, F.col("i") * rights + F.col("j")).drop("i", "j")
+
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_cell(
+    dealt: DataFrame, pairs: Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]], schema: str
+) -> DataFrame:
+    """What ``pairs`` makes of the left and the right side of each cell."""
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if held:
             cell = pa.Table.from_batches(held)
+            held.clear()
             left, right = cell.filter(cell["is_left"]), cell.filter(pc.invert(cell["is_left"]))
-            for part in _together(_cell(left, right, measures, include_zero), PAIRS_AT_ONCE):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in part], columns)
+            del cell
+            for part in _together(pairs(left, right), PAIRS_AT_ONCE):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in part], names)
+
+    return dealt.mapInArrow(made, schema)
+
+
+def pair_grid(
+    df: DataFrame,
+    group: str,
+    item: str,
+    weight: str,
+    measures: Measures,
+    names: list[str],
+    *,
+    include_zero: bool,
+    pairs_per_cell: int = PAIRS_PER_CELL,
+    weights_per_cell: int = WEIGHTS_PER_CELL,
+) -> DataFrame:
+    """``item_a, item_b`` and the doubles ``names`` for every ordered pair of different items.
 
-    dealt = sent.repartitionById(lefts * rights, F.col("i") % lefts * rights + F.col("j") % rights).drop("i", "j")
-    return dealt.mapInArrow(pairs, ", ".join(["item_a long", "item_b long", *[f"{name} double" for name in names]]))
+    ``df`` has one row for each group and item, with whole ids and positive whole weights. ``measures``
+    gets the sums over common groups of both weights' product, and the items' sums of weights. Pairs
+    without a common group have a sum of 0, and are left out without ``include_zero``.
+    """
+    dealt = _dealt(df, group, item, weight, F.sum("w"), pairs_per_cell, weights_per_cell)
+    schema = ", ".join(["item_a long", "item_b long", *[f"{name} double" for name in names]])
+    return _by_cell(dealt, lambda left, right: _cell(left, right, measures, include_zero), schema)

@@ -4,7 +4,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from retailfold.operators import grid
 from retailfold.operators.grid import pair_grid
 from retailfold.plans import affinity
 
@@ -44,3 +46,20 @@ def test_no_pair_is_moved(spark, include_zero):
     after, made, _ = rules._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
     assert made and "Exchange" not in after and "Join" not in after
     assert rules.count() == 6
+
+
+def test_a_list_goes_to_one_row_and_one_column_of_cells(spark):
+    """With 400 cells for 100 items, each list is moved 40 times; in a grid of one column it was 401 times."""
+    df = spark.range(100).selectExpr("id % 7 AS g", "id AS item", "1L AS w")
+    dealt = grid._dealt(df, "g", "item", "w", F.sum("w"), pairs_per_cell=25, weights_per_cell=1000)
+    assert dealt.rdd.getNumPartitions() == 400
+    assert dealt.count() == 100 * 40
+
+
+def test_large_and_small_groups_give_the_same_sums(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(g, i, rng.randint(1, 9)) for g in range(30) for i in rng.sample(range(50), 40 if g < 3 else 4)]
+    monkeypatch.setattr(grid, "LARGE_GROUP", 5)
+    df = spark.createDataFrame(rows, "g long, item long, w long")
+    got = pair_grid(df, "g", "item", "w", lambda dot, a, b: (dot, 0 * dot + a, b), ["dot", "a", "b"], include_zero=True)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, True)
