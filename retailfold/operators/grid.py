@@ -2,7 +2,8 @@
 
 A grid of all pairs of items has far more rows than the table it comes from, so no pair is moved
 between tasks. The grid is cut into cells instead, each with a task of its own, which gets the lists of
-groups and weights of the cell's items on both sides. It sums and gives out one item's pairs at a time.
+groups and weights of the cell's items on both sides. It sums and gives out one item's pairs at a time,
+or only the best of them.
 
 The functions that run in Python workers are sent along, so a cluster needs no installed copy of them.
 """
@@ -20,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailfold.operators.partners import best_first
 from retailfold.sources.tables import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,6 +34,8 @@ PAIRS_PER_CELL = 400_000_000
 WEIGHTS_PER_CELL = 16_000_000
 #: Pairs given out at once, at least.
 PAIRS_AT_ONCE = 1 << 16
+#: Pairs in a cell that gives out only each item's best, on average.
+PAIRS_COMPARED_PER_CELL = 20_000_000_000
 #: Groups that share more items with a cell are summed one by one, smaller ones together.
 LARGE_GROUP = 500
 
@@ -86,6 +90,27 @@ def _cell(left: pa.Table, right: pa.Table, measures: Measures, include_zero: boo
         yield np.full(len(other), item), other, *measures(dot[at].astype(float), float(total), total_b[at])
 
 
+def _best_of_cell(left: pa.Table, right: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``item_a, item_b, dot, square_a, square_b`` for each item of ``left`` and the ``k`` of ``right`` with the highest cosine."""
+    b, square_b = right["item"].to_numpy(), right["total"].to_numpy()
+    place = {item: i for i, item in enumerate(b.tolist())}
+    inverse = 1 / np.maximum(square_b, 1)
+    width = max(1, len(b) // (16 * k))
+    for item, square, dot in _sums(left, right):
+        if item in place:
+            dot[place[item]] = 0
+        rough = dot.astype(float)
+        rough *= rough
+        rough *= inverse
+        # the k-th of the highest in stretches of equal width is no higher than the k-th of all
+        tops = rough[: len(b) // width * width].reshape(-1, width).max(axis=1)
+        least = np.partition(tops, len(tops) - k)[len(tops) - k] if len(tops) >= k else 0.0
+        near = np.flatnonzero(rough >= least * (1 - 1e-9)) if least else np.flatnonzero(dot)
+        near = near[np.argsort(b[near])]
+        best = near[best_first(dot[near], square_b[near], by_cosine=True)[:k]]
+        yield np.full(len(best), item), b[best], dot[best], np.full(len(best), square), square_b[best]
+
+
 def _together(parts: Iterator[tuple[np.ndarray, ...]], least: int) -> Iterator[list[np.ndarray]]:
     """The same rows in parts of at least ``least`` rows, but for the last."""
     held, n = [], 0
@@ -168,3 +193,36 @@ def pair_grid(
     dealt = _dealt(df, group, item, weight, F.sum("w"), pairs_per_cell, weights_per_cell)
     schema = ", ".join(["item_a long", "item_b long", *[f"{name} double" for name in names]])
     return _by_cell(dealt, lambda left, right: _cell(left, right, measures, include_zero), schema)
+
+
+def best_partners(
+    df: DataFrame,
+    group: str,
+    item: str,
+    weight: str,
+    k: int,
+    *,
+    pairs_per_cell: int = PAIRS_COMPARED_PER_CELL,
+    weights_per_cell: int = WEIGHTS_PER_CELL,
+) -> DataFrame:
+    """``item_a, item_b, dot, square_a, square_b, rank``: each item's ``k`` other items with the highest cosine.
+
+    ``df`` is that of :func:`pair_grid`, and the columns are those of
+    :func:`~retailfold.operators.partners.ranked_partners`. Every cell compares all its pairs, but only
+    the best ``k`` of an item leave it, to meet those of the item's other cells.
+    """
+    schema = "item_a long, item_b long, dot long, square_a long, square_b long"
+    dealt = _dealt(df, group, item, weight, F.sum(F.col("w") * F.col("w")), pairs_per_cell, weights_per_cell)
+    found = _by_cell(dealt, lambda left, right: _best_of_cell(left, right, k), schema)
+
+    def ranked(part: pa.Table) -> pa.Table:
+        part = part.drop_columns("part").sort_by([("item_a", "ascending"), ("item_b", "ascending")])
+        a, dot, square = (part[c].to_numpy() for c in ("item_a", "dot", "square_b"))
+        edges = [*np.flatnonzero(np.diff(a, prepend=a[0] - 1)).tolist(), len(a)]
+        best = [i + best_first(dot[i:j], square[i:j], by_cosine=True)[:k] for i, j in zip(edges, edges[1:], strict=False)]
+        ranks = np.concatenate([np.arange(1, len(x) + 1, dtype=np.int32) for x in best])
+        return part.take(np.concatenate(best)).append_column("rank", pa.array(ranks))
+
+    parts = 8 * df.sparkSession.sparkContext.defaultParallelism
+    parted = found.withColumn("part", F.pmod(F.xxhash64("item_a"), F.lit(parts)))
+    return parted.groupBy("part").applyInArrow(ranked, f"{schema}, rank int")

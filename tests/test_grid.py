@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from retailfold.operators import grid
-from retailfold.operators.grid import pair_grid
+from retailfold.operators.grid import best_partners, pair_grid
 from retailfold.plans import affinity
 
 
@@ -63,3 +64,33 @@ def test_large_and_small_groups_give_the_same_sums(spark, monkeypatch):
     df = spark.createDataFrame(rows, "g long, item long, w long")
     got = pair_grid(df, "g", "item", "w", lambda dot, a, b: (dot, 0 * dot + a, b), ["dot", "a", "b"], include_zero=True)
     assert sorted(map(tuple, got.collect())) == brute_force(rows, True)
+
+
+@pytest.mark.parametrize("k", [1, 3])
+@pytest.mark.parametrize("limits", [{}, {"pairs_per_cell": 200, "weights_per_cell": 100}])
+def test_best_partners_equal_brute_force(spark, k, limits):
+    rng = random.Random(7)
+    # item 0 is in every group, group 0 holds every item, many cosines are equal, and some squares are beyond a long
+    rows = [(0, i, rng.choice([5, 5, 40_000_000])) for i in range(60)]
+    rows += [(g, i, rng.choice([5, 7, 10])) for g in range(1, 60) for i in {0, *rng.sample(range(60), rng.randint(0, 4))}]
+    rows += [(1 << 40, 777, 5), (1 << 41, 888, 5), (1 << 41, 999, 5)]
+    groups, square, sums = defaultdict(list), Counter(), Counter()
+    for g, item, w in rows:
+        groups[g].append((item, w))
+        square[item] += w * w
+    for members in groups.values():
+        sums.update(Counter({(a, b): x * y for a, x in members for b, y in members if a != b}))
+    expected = []
+    for item in square:
+        best = sorted((-Fraction(dot**2, square[b]), b, dot) for (a, b), dot in sums.items() if a == item)[:k]
+        expected += [(item, b, dot, square[item], square[b], i + 1) for i, (_, b, dot) in enumerate(best)]
+    df = spark.createDataFrame(rows, "g long, item long, w long")
+    assert sorted(map(tuple, best_partners(df, "g", "item", "w", k, **limits).collect())) == sorted(expected)
+
+
+def test_only_the_best_partners_leave_their_cell(spark):
+    """Pairs are compared where the cell's lists are, below the step that groups the best of them."""
+    scores = spark.sql(f"SELECT 1L AS user_id, id AS product_id, CAST(1 AS {affinity.SCORE_TYPE}) AS score FROM range(300)")
+    plan = affinity.also_bought(scores, k=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("MapInArrow", plan.index("FlatMapGroupsInArrow") + 20)
+    assert affinity.also_bought(scores, k=2).count() == 600
