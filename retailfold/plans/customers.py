@@ -171,6 +171,9 @@ FROM m LEFT JOIN s USING (partner) GROUP BY 1
 
 # ---------------------------------------------------------------- recommendations
 
+#: Scores whose products' partners a task sums up, ten for each score at most.
+SCORES_PER_TASK = 500_000
+
 
 def recommend_products(purchases: DataFrame, people: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """For each customer, the ``n`` best catalogue products that they have not bought.
@@ -178,21 +181,21 @@ def recommend_products(purchases: DataFrame, people: DataFrame, products: DataFr
     A product's score sums the customer's interest in the products they bought, times how similar
     these are to it, over those that have it among their ten closest partners. What the customer
     bought goes into the same aggregate as a mark, so leaving it out takes no further join.
+
+    Scores meet the lists of partners where a customer's scores lie together, so what is found for a
+    customer is summed and ranked there too. Only lists too large to broadcast take another exchange.
     """
     scores = tables.materialize(interest_scores(purchases, people))
     catalogue = products.select(F.col("id").alias("other_product_id")).distinct()
-    similar = also_bought(scores).join(catalogue, "other_product_id", "left_semi").select(
-        "product_id", "other_product_id", F.col("score").alias("similarity")
-    )
-    # ten rows for each product at most; a product that many bought is no single task either way
-    similar = tables.materialize(similar)
-    found = salted_join(scores, similar, "product_id").select(
-        "user_id", F.col("other_product_id").alias("product_id"), (F.col("score").cast("double") * F.col("similarity")).alias("part")
-    )
-    owned = scores.select("user_id", "product_id", F.lit(None).cast("double").alias("part"))
-    summed = found.unionByName(owned).groupBy("user_id", "product_id").agg(
-        F.sum("part").alias("score"), F.bool_or(F.col("part").isNull()).alias("owned")
-    )
+    similar = also_bought(scores).join(catalogue, "other_product_id", "left_semi")
+    partner = F.struct(F.col("other_product_id").alias("product_id"), F.col("score").alias("similarity"))
+    similar = tables.materialize(similar.groupBy("product_id").agg(F.collect_list(partner).alias("partners")))
+    tasks = max(scores.sparkSession.sparkContext.defaultParallelism, scores.count() // SCORES_PER_TASK)
+    met = salted_join(scores.repartition(tasks, "user_id"), similar, "product_id", how="left")
+    owned = F.struct("product_id", F.lit(None).cast("double").alias("part"))
+    found = F.transform("partners", lambda p: F.struct(p.product_id.alias("product_id"), (F.col("score").cast("double") * p.similarity).alias("part")))
+    parts = met.select("user_id", F.inline(F.concat(F.array(owned), F.coalesce(found, F.array()))))
+    summed = parts.groupBy("user_id", "product_id").agg(F.sum("part").alias("score"), F.bool_or(F.col("part").isNull()).alias("owned"))
     best = Window.partitionBy("user_id").orderBy(F.round("score", 6).desc(), "product_id")
     return summed.where("NOT owned").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).drop("owned")
 

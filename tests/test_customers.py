@@ -73,6 +73,21 @@ def test_recommendations_leave_out_what_was_bought_or_left_the_catalogue(frames)
     assert got[0].score == pytest.approx(0.5 * 0.5**0.5)
 
 
+def test_what_is_found_for_a_customer_is_not_moved(frames):
+    found = customers.recommend_products(*frames([buy(1, 1, 10), buy(2, 1, 20), buy(3, 2, 10)]))
+    after, made, _ = found._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert made and "Exchange" not in after
+
+
+def test_recommendations_are_the_same_without_a_broadcast(frames, monkeypatch):
+    rows = [buy(i, i % 7, p) for i, p in enumerate([10, 20, 30, 20, 10, 30, 20, 30, 10, 10, 20, 99])]
+    expected = sorted((r.user_id, r.product_id, r["rank"], round(r.score, 9)) for r in customers.recommend_products(*frames(rows)).collect())
+    join = customers.salted_join
+    monkeypatch.setattr(customers, "salted_join", lambda *args, **options: join(*args, **options, max_broadcast_bytes=-1))
+    got = customers.recommend_products(*frames(rows)).collect()
+    assert expected and sorted((r.user_id, r.product_id, r["rank"], round(r.score, 9)) for r in got) == expected
+
+
 def test_audit_rules_and_their_bounds(frames):
     rows = [
         buy(1, 9, 99, total=None),
