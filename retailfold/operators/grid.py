@@ -144,13 +144,14 @@ def _dealt(df: DataFrame, group: str, item: str, weight: str, total: Column, pai
         return F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
 
     def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        # counted on from the item's own block: the array of a constant range would ship with every task
+        return F.explode(F.sequence(block(blocks), block(blocks) + blocks - 1))
 
     kind = "array<int>" if (largest or 0) < 1 << 31 else "array<long>"
     values = ("item", "total", F.col("list.g").cast(kind).alias("groups"), F.col("list.w").cast(kind).alias("weights"))
     sent = lists.select(block(lefts).alias("i"), every(rights).alias("j"), F.lit(True).alias("is_left"), *values)
     sent = sent.union(lists.select(every(lefts).alias("i"), block(rights).alias("j"), F.lit(False).alias("is_left"), *values))
-    return sent.repartitionById(lefts * rights, F.col("i") * rights + F.col("j")).drop("i", "j")
+    return sent.repartitionById(lefts * rights, F.col("i") % lefts * rights + F.col("j") % rights).drop("i", "j")
 
 
 def _by_cell(
