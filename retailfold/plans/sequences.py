buying_sequences: leave out rare products before moving purchases

Symptom: The query shuffled more than it read, and broadcast all buyers' dates of common products.
Evidence: Every purchase was shuffled twice, though few products are common enough to stand in a chain.
Fix: Filter products by their number of purchases first, collect dates in one shuffle, and join a buyer's products by shuffle, written once.
Effect: at 1 GB of input CPU 1745 -> 792 s, shuffle 2.89 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.05 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 336 -> 131 MB; at 6 GB of input CPU 8202 -> 3710 s, shuffle 20.17 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 8.57 GB, longest task 64 -> 31 s, peak JVM execution memory of a task 839 -> 419 MB; with hot keys, at 1 GB of input CPU 1435 -> 1188 s, shuffle 3.16 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 1.02 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 268 -> 131 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailfold.functions.columns import calendar_date
@@ -10,6 +10,16 @@ from retailfold.operators.joins import salted_join
 from retailfold.sources import tables
 
 
+def _spans(dates: str, days: int) -> Column:
+    """The spans of time 1 to ``days`` days after any of the sorted ``dates``, as few as possible: array of ``after, until``."""
+    def apart(day: Column, other: Column) -> Column:
+        return F.coalesce(F.abs(F.date_diff(day, other)) > days, F.lit(True))
+
+    first = F.filter(dates, lambda day, i: apart(day, F.get(dates, i - 1)))
+    last = F.filter(dates, lambda day, i: apart(day, F.get(dates, i + 1)))
+    return F.zip_with(first, last, lambda a, b: F.struct(a.alias("after"), F.date_add(b, days).alias("until")))
+
+
 def buying_sequences(purchases: DataFrame, people: DataFrame, days: int = 30, min_support: float = 1) -> DataFrame:
     """``sequence, length, users, support, confidence``: product chains that at least ``min_support`` percent of buyers follow.
 
@@ -22,40 +32,48 @@ def buying_sequences(purchases: DataFrame, people: DataFrame, days: int = 30, mi
     with the same products.
     """
     bought = purchases.where("product_id IS NOT NULL AND created_at IS NOT NULL")
-    bought = bought.select("user_id", "product_id", calendar_date().alias("day")).distinct()
-    persons = people.select(F.col("id").alias("user_id")).distinct()
-    dates = salted_join(bought, persons, "user_id").groupBy("user_id", "product_id").agg(F.collect_set("day").alias("ends"))
-    dates = tables.materialize(dates)
-    buyers = dates.select("user_id").distinct().count()
-
-    def frequent(chains: DataFrame) -> DataFrame:
-        counts = chains.groupBy("chain").agg(F.count("*").alias("users"))
+    bought = bought.select("user_id", "product_id", calendar_date().alias("day"))
+    persons = people.select(F.col("id").alias("user_id"))
+    buyers = bought.select("user_id").distinct().join(persons, "user_id", "left_semi").count()
+
+    def common(items: DataFrame, item: str) -> DataFrame:
+        """``item, users``: the items with enough rows, of which each buyer has one at least."""
+        counts = items.groupBy(item).agg(F.count("*").alias("users"))
         return tables.materialize(counts.where(100 * F.col("users") / F.lit(float(buyers)) >= min_support))
 
-    chains = dates.select("user_id", F.array("product_id").alias("chain"), "ends")
-    found = frequent(chains)
-    common = found.select(F.col("chain")[0].alias("product_id"))
+    # a product has no more buyers than purchases, so most rare ones are left out before anything is moved
+    often = tables.broadcast_if_small(common(bought, "product_id").select("product_id"))
+    dates = salted_join(bought.join(often, "product_id", "left_semi"), persons.distinct(), "user_id")
+    dates = tables.materialize(dates.groupBy("user_id", "product_id").agg(F.sort_array(F.collect_set("day")).alias("bought_on")))
+
+    found = common(dates.select(F.array("product_id").alias("chain")), "chain")
     # only products that enough people bought can stand in a chain
-    later = tables.materialize(dates.join(tables.broadcast_if_small(common), "product_id", "left_semi").withColumnRenamed("ends", "bought_on"))
+    products = tables.broadcast_if_small(found.select(F.col("chain")[0].alias("product_id")))
+    later = dates.join(products, "product_id", "left_semi")
 
+    # few rows, but each meets all common products of its buyer: keep them in many tasks
     tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     levels = []
     while not found.isEmpty():
-        kept = chains.join(tables.broadcast_if_small(found.select("chain")), "chain", "left_semi")
-        reach = F.array_distinct(F.flatten(F.transform("ends", lambda d: F.sequence(F.date_add(d, 1), F.date_add(d, days)))))
-        # few rows, but each meets all products of its buyer: spread them, or one task does most of the work
-        kept = kept.repartition(tasks, "user_id", "chain").select("user_id", "chain", reach.alias("reach"))
         if levels:
             # a chain's end must be frequent as well: the chain a, b, c grows by d only if b, c, d is frequent
             size = len(levels) + 1
             ends = found.select(F.slice("chain", 1, size - 1).alias("shared"), F.col("chain")[size - 1].alias("product_id"))
             grown = found.select("chain", F.slice("chain", 2, size - 1).alias("shared")).join(ends, "shared").select("chain", "product_id")
-            pairs = kept.join(tables.broadcast_if_small(grown), "chain").join(tables.broadcast_if_small(later), ["user_id", "product_id"])
+            last = tables.broadcast_if_small(ends.select("product_id").distinct())
+            kept = chains.join(tables.broadcast_if_small(grown), "chain").repartition(tasks, "user_id", "product_id")
+            met, on = later.join(last, "product_id", "left_semi"), ["user_id", "product_id"]
         else:
-            pairs = salted_join(kept, later, "user_id")
-        longer = pairs.select("user_id", F.array_append("chain", F.col("product_id")).alias("chain"), F.array_intersect("bought_on", "reach").alias("ends"))
+            # both sides are the same rows, moved once
+            met, on = later.repartition(tasks, "user_id"), ["user_id"]
+            kept = met.select("user_id", F.array("product_id").alias("chain"), F.col("bought_on").alias("ends"))
+        pairs = kept.withColumn("spans", _spans("ends", days)).drop("ends").join(met, on)
+        # most pairs lie too far apart as a whole, which is quicker to see than to compare all their dates
+        pairs = pairs.where((F.get("bought_on", F.size("bought_on") - 1) > F.col("spans")[0].after) & (F.col("bought_on")[0] <= F.get("spans", F.size("spans") - 1).until))
+        reached = F.filter("bought_on", lambda day: F.exists("spans", lambda span: (day > span.after) & (day <= span.until)))
+        longer = pairs.select("user_id", F.array_append("chain", F.col("product_id")).alias("chain"), reached.alias("ends"))
         chains = tables.materialize(longer.where(F.size("ends") > 0))
-        before, found = found, frequent(chains)
+        before, found = found, common(chains, "chain")
         start = before.select(F.col("chain").alias("start"), F.col("users").alias("starters"))
         levels.append(found.join(start, F.slice("chain", 1, len(levels) + 1) == F.col("start")))
 

@@ -60,5 +60,18 @@ def test_long_chains_and_a_very_active_buyer(spark):
     assert max(length for length, *_ in found.values()) > 3
 
 
+def test_rare_products_are_left_out_early(spark, monkeypatch):
+    start = dt.datetime(2020, 1, 1)
+    # each of 20 buyers has products 1 and 2, and one that nobody else has
+    rows = [(3 * u + i, u, p, start + dt.timedelta(days=i)) for u in range(20) for i, p in enumerate((1, 2, 100 + u))]
+    purchases = spark.createDataFrame([(i, u, p, None, None, None, 1, at, start) for i, u, p, at in rows], PURCHASES)
+    people = spark.createDataFrame([(u, None, None) for u in range(20)], PEOPLE)
+    kept, materialize = [], tables.materialize
+    monkeypatch.setattr(tables, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    assert [tuple(r) for r in buying_sequences(purchases, people, 30, 10).collect()] == [("1>2", 2, 20, 100.0, 100.0)]
+    by_buyer = [df for df in kept if {"user_id", "product_id"} <= set(df.columns)]
+    assert by_buyer and {r.product_id for df in by_buyer for r in df.collect()} == {1, 2}
+
+
 def test_no_purchases(spark):
     assert buying_sequences(spark.createDataFrame([], PURCHASES), spark.createDataFrame([], PEOPLE)).collect() == []
